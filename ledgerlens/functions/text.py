@@ -9,12 +9,12 @@ pandas UDF.
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Java regex flags: case-insensitive with Unicode case folding (so Cyrillic
 # letters match across case) and Unicode character classes (so \s also
@@ -106,18 +106,25 @@ def leftmost_entry(c: str | Column, entries: Sequence[str]) -> Column:
     return expr
 
 
-def _fold_names(s: pd.Series) -> pd.Series:
-    def fold(v):
-        if v is None:
-            return None
-        v = unicodedata.normalize("NFKC", v)
-        v = re.sub(r"\s+", " ", v).strip()
-        return v.lower()
+def _make_folder():
+    # Built inside a function so that the UDF and its helper are shipped to
+    # the executors by value: executors need no installed copy of this package.
+    def fold_series(s: pd.Series) -> pd.Series:
+        import re as _re
+        import unicodedata as _ud
 
-    return s.map(fold)
+        def fold(v):
+            if v is None:
+                return None
+            v = _ud.normalize("NFKC", v)
+            v = _re.sub(r"\s+", " ", v).strip()
+            return v.lower()
 
+        return s.map(fold)
 
-@F.pandas_udf("string")
-def nfkc_spacing_folded(s: pd.Series) -> pd.Series:
-    """NFKC-normalised text, every run of white space collapsed to one blank, trimmed, lower-cased."""
-    return _fold_names(s)
+    return F.pandas_udf(fold_series, T.StringType())
+
+
+nfkc_spacing_folded = _make_folder()
+nfkc_spacing_folded.__doc__ = (
+    "NFKC-normalised text, every run of white space collapsed to one blank, trimmed, lower-cased.")
