@@ -101,9 +101,8 @@ def rejected_reason(body: Column) -> Column:
             .when(items.isNull() | ~item_ok, "bad_item"))
 
 
-def movement_scan(requests: DataFrame) -> DataFrame:
-    """One verdict per request from its first delivery: item count, or the reason it is rejected."""
-    first = first_deliveries(requests)
+def movement_verdicts(first: DataFrame) -> DataFrame:
+    """Item count or rejection reason for each first delivery (request_id, received_at, sent_at, body)."""
     reason = rejected_reason(F.col("body"))
     return first.select(
         "request_id", "received_at", "sent_at", "body",
@@ -111,6 +110,11 @@ def movement_scan(requests: DataFrame) -> DataFrame:
         reason.alias("rejected_reason"))
 
 
+def movement_scan(requests: DataFrame) -> DataFrame:
+    """One verdict per request from its first delivery: item count, or the reason it is rejected."""
+    return movement_verdicts(first_deliveries(requests))
+
+
 def accepted_items(scan: DataFrame) -> DataFrame:
     """Items of accepted requests in array order, with item_pos from 0."""
     ok = scan.where(F.col("rejected_reason").isNull())
