@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import leftmost_entry, leftmost_label
 
+# Name of the feature and model design; stored models of another design are not reused.
+MODEL_VERSION = "words-idf-logreg-1"
+
 # Predictions below this probability abstain (predicted_entry is null).
 MIN_CONFIDENCE = 0.5
 

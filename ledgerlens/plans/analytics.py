@@ -73,7 +73,7 @@ def name_label_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     inp = RunInputs(spark, data_dir)
     names = ML.labelled_names(_all_names(inp), inp.accepted_catalog_entries)
     base = model_dir or default_store(spark, "name_label_model", data_dir)
-    path = os.path.join(base, f"export={inp.assets_export.date}")
+    path = os.path.join(base, f"export={inp.assets_export.date}", f"model={ML.MODEL_VERSION}")
     if exists(spark, os.path.join(path, "metadata"), fmt="text"):
         model = PipelineModel.load(path)
     else:
