@@ -1,8 +1,9 @@
 """Movement requests: JSON bodies listing equipment items to install or remove.
 
-Bodies are parsed with Spark's variant type (``try_parse_json``), which keeps
-the distinctions validation needs: text that is not JSON, JSON ``null``, a
-missing key and a key holding ``null``. All work is JVM-side.
+Bodies are validated with Spark's variant type (``try_parse_json``), which
+keeps the distinctions validation needs: text that is not JSON, JSON ``null``,
+a missing key and a key holding ``null``. Items of accepted bodies are read
+with ``from_json`` into typed structs. All work is JVM-side.
 
 An item's field ``k`` is ``data[k]`` when the data object has that key (even
 when it holds null); otherwise, for id, type and destination, the item's own
@@ -38,62 +39,43 @@ def _variant(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _items(v: Column) -> Column:
     return F.try_variant_get(v, "$.items", "array<variant>")
 
 
-def _data(item: Column) -> Column:
-    return F.try_variant_get(item, "$.data", "map<string,variant>")
-
-
-def _text(v: Column) -> Column:
-    return F.variant_get(v, "$", "string")
-
-
 def _has(item: Column, key: str) -> Column:
     return F.try_variant_get(item, f"$.{key}", "variant").isNotNull()
 
 
-def field(item: Column, key: str) -> Column:
-    """An item's field ``key`` as text (see the module notes)."""
-    data = _data(item)
-    own = _text(F.try_variant_get(item, f"$.{key}", "variant")) if key in _ENVELOPE_KEYS else F.lit(None).cast("string")
-    present = F.coalesce(F.map_contains_key(data, F.lit(key)), F.lit(False))
-    return F.when(present, _text(F.element_at(data, F.lit(key)))).otherwise(own)
-
-
-def _has_data_key(item: Column, key: str) -> Column:
-    return F.coalesce(F.map_contains_key(_data(item), F.lit(key)), F.lit(False))
+def _is_object(item: Column, key: str) -> Column:
+    return F.try_variant_get(item, f"$.{key}", "map<string,variant>").isNotNull()
 
 
-def rejected_reason(body: Column) -> Column:
+def rejected_reason(body: Column, v: Column | None = None) -> Column:
     """Why a body is rejected, or null when it is accepted.
 
     'empty' (blank, or JSON null/false/0/""/{}/[]), 'malformed' (not JSON),
     'not_a_container' (another scalar), 'not_an_object' (a non-empty array),
     'bad_item' (items missing or not an array, or an item without id, type or
-    an object data).
+    an object data). Once a body is known to parse, its first non-blank
+    character names its top-level type, so no schema is computed.
     """
-    v = _variant(body)
-    t = _type_of(v)
-    blank = F.regexp_replace(body, r"(?U)\s", "") == ""
-    is_array = t.startswith("ARRAY")
-    is_object = t.startswith("OBJECT")
+    v = _variant(body) if v is None else v
+    text = F.regexp_replace(body, r"(?U)^\s+|\s+$", "")
+    first = F.substring(text, 1, 1)
+    is_object = first == "{"
+    is_array = first == "["
     empty_value = (
         F.is_variant_null(v)
-        | ((t == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(False)))
-        | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == F.lit("")))
-        | (~is_array & ~is_object & (t != "STRING") & (F.try_variant_get(v, "$", "double") == F.lit(0.0)))
-        | (t == "OBJECT<>")
-        | (is_array & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0))
+        | (text == "false")
+        | (text == '""')
+        | (text.rlike(r"(?U)^\{\s*\}$"))
+        | (text.rlike(r"(?U)^\[\s*\]$"))
+        | (first.rlike("[-0-9]") & (F.try_variant_get(v, "$", "double") == F.lit(0.0)))
     )
     items = _items(v)
-    item_ok = F.forall(items, lambda x: _has(x, "id") & _has(x, "type") & _data(x).isNotNull())
-    return (F.when(blank, "empty")
+    item_ok = F.forall(items, lambda x: _has(x, "id") & _has(x, "type") & _is_object(x, "data"))
+    return (F.when(text == "", "empty")
             .when(v.isNull(), "malformed")
             .when(empty_value, "empty")
             .when(~is_array & ~is_object, "not_a_container")
@@ -102,12 +84,15 @@ def rejected_reason(body: Column) -> Column:
 
 
 def movement_verdicts(first: DataFrame) -> DataFrame:
-    """Item count or rejection reason for each first delivery (request_id, received_at, sent_at, body)."""
-    reason = rejected_reason(F.col("body"))
-    return first.select(
-        "request_id", "received_at", "sent_at", "body",
-        F.when(reason.isNull(), F.size(_items(_variant(F.col("body"))))).cast("bigint").alias("item_count"),
-        reason.alias("rejected_reason"))
+    """Item count or rejection reason for each first delivery (request_id, received_at, sent_at, body).
+
+    Each body is parsed once into a variant column that every test reads.
+    """
+    parsed = first.withColumn("_v", _variant(F.col("body")))
+    judged = parsed.withColumn("rejected_reason", rejected_reason(F.col("body"), F.col("_v")))
+    count = F.when(F.col("rejected_reason").isNull(), F.size(_items(F.col("_v")))).cast("bigint")
+    return judged.select("request_id", "received_at", "sent_at", "body", count.alias("item_count"),
+                         "rejected_reason")
 
 
 def movement_scan(requests: DataFrame) -> DataFrame:
@@ -115,11 +100,32 @@ def movement_scan(requests: DataFrame) -> DataFrame:
     return movement_verdicts(first_deliveries(requests))
 
 
+# Items as typed values. Text fields keep non-text JSON values as their JSON
+# text (a count of 1 reads '1'); a data key holding null stays in the map.
+ITEMS_SCHEMA = ("struct<items: array<struct<id: string, type: string, destination: string, "
+                "data: map<string, string>>>>")
+
+
+def _parsed_items(scan: DataFrame) -> Column:
+    return F.from_json(F.col("body"), ITEMS_SCHEMA)["items"]
+
+
+def field(item: Column, key: str) -> Column:
+    """An item's field ``key`` as text (see the module notes)."""
+    data = item["data"]
+    own = item[key] if key in _ENVELOPE_KEYS else F.lit(None).cast("string")
+    present = F.coalesce(F.map_contains_key(data, F.lit(key)), F.lit(False))
+    return F.when(present, F.element_at(data, F.lit(key))).otherwise(own)
+
+
+def _has_data_key(item: Column, key: str) -> Column:
+    return F.coalesce(F.map_contains_key(item["data"], F.lit(key)), F.lit(False))
+
+
 def accepted_items(scan: DataFrame) -> DataFrame:
     """Items of accepted requests in array order, with item_pos from 0."""
     ok = scan.where(F.col("rejected_reason").isNull())
-    return ok.select("request_id", "received_at",
-                     F.posexplode(_items(_variant(F.col("body")))).alias("item_pos", "item"))
+    return ok.select("request_id", "received_at", F.posexplode(_parsed_items(ok)).alias("item_pos", "item"))
 
 
 def removal_lines(scan: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def install_lines(scan: DataFrame) -> DataFrame:
     (filter, then explode with position), so numbering needs no shuffle.
     """
     ok = scan.where(F.col("rejected_reason").isNull())
-    indexed = F.transform(_items(_variant(F.col("body"))), lambda x, i: F.struct(i.alias("pos"), x.alias("item")))
+    indexed = F.transform(_parsed_items(ok), lambda x, i: F.struct(i.alias("pos"), x.alias("item")))
     montage = F.filter(indexed, lambda s: field(s["item"], "type") == F.lit(INSTALL_TYPE))
     rows = ok.select("request_id", "received_at", F.posexplode(montage).alias("rank", "s"))
     item = F.col("s.item")

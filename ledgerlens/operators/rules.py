@@ -88,41 +88,53 @@ def _blank(p: str | None) -> bool:
     return p is None or p.strip() == ""
 
 
-def validate_rules(spark: SparkSession, *rule_rows: DataFrame) -> DataFrame:
-    """Mark each rule accepted, or rejected with the first reason that applies.
+def validated_rows(rule_rows: DataFrame) -> list[tuple]:
+    """Collect a rule list (bounded) and mark each entry accepted or rejected with the first reason.
 
     Reasons, in order: ``blank_pattern`` (a pattern is null or white space),
     ``invalid_regex`` (a pattern does not compile), ``duplicate_name`` (an
-    earlier entry of the same family carries the same name).
+    earlier entry of the same family carries the same name). Rows are
+    (family, entry_no, rule_name, observed_pattern, ledger_pattern, accepted,
+    reason) in family and entry order.
     """
+    rows = sorted(_collect_bounded(rule_rows, "rule list"), key=lambda r: (r.family, r.entry_no))
     out = []
-    for df in rule_rows:
-        rows = sorted(_collect_bounded(df, "rule list"), key=lambda r: (r.family, r.entry_no))
-        seen: set[tuple[str, str]] = set()
-        for r in rows:
-            pats = (r.observed_pattern, r.ledger_pattern)
-            if any(_blank(p) for p in pats):
-                reason = "blank_pattern"
-            elif not all(_regex_ok(p) for p in pats):
-                reason = "invalid_regex"
-            elif (r.family, r.rule_name) in seen:
-                reason = "duplicate_name"
-            else:
-                reason = None
-            seen.add((r.family, r.rule_name))
-            out.append((r.family, r.entry_no, r.rule_name, r.observed_pattern, r.ledger_pattern,
-                        reason is None, reason))
-    return spark.createDataFrame(out, VALIDATION_SCHEMA)
+    seen: set[tuple[str, str]] = set()
+    for r in rows:
+        pats = (r.observed_pattern, r.ledger_pattern)
+        if any(_blank(p) for p in pats):
+            reason = "blank_pattern"
+        elif not all(_regex_ok(p) for p in pats):
+            reason = "invalid_regex"
+        elif (r.family, r.rule_name) in seen:
+            reason = "duplicate_name"
+        else:
+            reason = None
+        seen.add((r.family, r.rule_name))
+        out.append((r.family, r.entry_no, r.rule_name, r.observed_pattern, r.ledger_pattern, reason is None, reason))
+    return out
 
 
-def accepted_rules(validation: DataFrame, family: str) -> list[Rule]:
+def validate_rules(spark: SparkSession, *rule_rows: DataFrame) -> DataFrame:
+    """Validation of one or more rule lists as a DataFrame (see :func:`validated_rows`)."""
+    rows = rule_rows[0]
+    for r in rule_rows[1:]:
+        rows = rows.unionByName(r)
+    return spark.createDataFrame(validated_rows(rows), VALIDATION_SCHEMA)
+
+
+def accepted_from_rows(rows: list[tuple], family: str) -> list[Rule]:
     """Accepted rules of one family in entry order; a family without any is an error."""
-    rows = _collect_bounded(
-        validation.where((F.col("family") == family) & F.col("accepted")).orderBy("entry_no"),
-        f"{family} rules")
-    if not rows:
+    out = [Rule(r[0], r[1], r[2], r[3], r[4]) for r in rows if r[0] == family and r[5]]
+    if not out:
         raise RuleListError(f"no accepted {family} rule")
-    return [Rule(r.family, r.entry_no, r.rule_name, r.observed_pattern, r.ledger_pattern) for r in rows]
+    return sorted(out, key=lambda r: r.entry_no)
+
+
+def accepted_rules(validation: DataFrame, family: str) -> list[Rule]:
+    """Accepted rules of one family from a validation DataFrame."""
+    rows = _collect_bounded(validation.where((F.col("family") == family) & F.col("accepted")), f"{family} rules")
+    return accepted_from_rows([tuple(r) for r in rows], family)
 
 
 def literal_rules(texts: DataFrame, text_col: str, family: str = RADIO) -> list[Rule]:

@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import rules as R
-from ledgerlens.operators.reconcile import catalog_entries
 from ledgerlens.sources import snapshots as S
 from ledgerlens.sources.tables import Tables
 
@@ -23,29 +22,40 @@ class RunInputs:
         self.t = Tables(spark, data_dir)
 
     # -- snapshots ---------------------------------------------------------
+    @cached_property
+    def snapshots(self) -> dict[str, list[S.Snapshot]]:
+        t = self.t
+        return S.all_snapshots(t.asset_ledger, t.stock_ledger, t.transport_units, t.radio_units)
+
+    def _latest(self, kind: str) -> S.Snapshot:
+        snaps = self.snapshots[kind]
+        if not snaps:
+            raise S.NoSnapshotError(f"no validly named {kind} snapshot")
+        return snaps[-1]
+
     @cached_property
     def assets_export(self) -> S.Snapshot:
-        return S.latest_export(self.t.asset_ledger, "assets")
+        return self._latest("assets")
 
     @cached_property
     def stock_export(self) -> S.Snapshot:
-        return S.latest_export(self.t.stock_ledger, "stock")
+        return self._latest("stock")
 
     @cached_property
     def transport_export(self) -> S.Snapshot:
-        return S.latest_export(self.t.transport_units, "transport")
+        return self._latest("transport")
 
     @cached_property
     def dump(self) -> S.Snapshot:
-        return S.latest_dump(self.t.radio_units)
+        return self._latest(S.DUMP_KIND)
 
     @cached_property
     def asset_exports(self) -> list[S.Snapshot]:
-        return S.ordered_exports(self.t.asset_ledger, "assets")
+        return self.snapshots["assets"]
 
     @cached_property
     def dumps(self) -> list[S.Snapshot]:
-        return S.ordered_dumps(self.t.radio_units)
+        return self.snapshots[S.DUMP_KIND]
 
     def assets(self, snapshot: S.Snapshot | None = None) -> DataFrame:
         return S.rows_of(self.t.asset_ledger, snapshot or self.assets_export)
@@ -66,23 +76,27 @@ class RunInputs:
                 .where(F.col("week_tag").isNotNull()))
 
     # -- rules ---------------------------------------------------------------
+    @cached_property
+    def _validated(self) -> tuple[list[tuple], DataFrame]:
+        rows = R.validated_rows(R.radio_rule_rows(self.t.hw_catalog).unionByName(
+            R.transport_rule_rows(self.t.match_rules)))
+        return rows, self.spark.createDataFrame(rows, R.VALIDATION_SCHEMA)
+
     @cached_property
     def validation(self) -> DataFrame:
-        v = R.validate_rules(self.spark, R.radio_rule_rows(self.t.hw_catalog),
-                             R.transport_rule_rows(self.t.match_rules))
-        return v
+        return self._validated[1]
 
     @cached_property
     def radio_rules(self) -> list[R.Rule]:
-        return R.accepted_rules(self.validation, R.RADIO)
+        return R.accepted_from_rows(self._validated[0], R.RADIO)
 
     @cached_property
     def transport_rules(self) -> list[R.Rule]:
-        return R.accepted_rules(self.validation, R.TRANSPORT)
+        return R.accepted_from_rows(self._validated[0], R.TRANSPORT)
 
     @cached_property
     def catalog_entries(self) -> list[str]:
-        return catalog_entries(self.t.hw_catalog)
+        return [r[2] for r in self._validated[0] if r[0] == R.RADIO and r[2] not in (None, "")]
 
     @cached_property
     def accepted_catalog_entries(self) -> list[str]:

@@ -41,19 +41,25 @@ def removal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_scan(scan: DataFrame, store_dir: str) -> DataFrame:
-    """Store a scan's install and removal lines and its rejects; return the per-request summary.
+    """Store a scan's verdicts, rejects and install and removal lines; return the per-request summary.
 
-    Line tables are partitioned by a hash bucket of request_id and every write
-    replaces whole buckets, so a restart after a stop neither loses nor
-    duplicates lines, and a retried request never adds lines.
+    The verdicts are stored first and the lines are derived from the stored
+    table, so request bodies are parsed and deduplicated once. Every table is
+    partitioned by a hash bucket of request_id and every write replaces whole
+    buckets, so a restart after a stop neither loses nor duplicates lines, and
+    a retried request never adds lines.
     """
     bucket = M.request_bucket().alias("request_bucket")
-    ins = store(M.install_lines(scan).select(*M.INSTALL_LINE_COLUMNS, bucket),
+    verdicts = store(scan.select("request_id", "received_at", "sent_at", "body", "item_count", "rejected_reason",
+                                 bucket), f"{store_dir}/requests", ["request_bucket"])
+    ins = store(M.install_lines(verdicts).select(*M.INSTALL_LINE_COLUMNS, bucket),
                 f"{store_dir}/install_lines", ["request_bucket"])
-    rem = store(M.removal_lines(scan).select(*M.REMOVAL_LINE_COLUMNS, bucket),
+    rem = store(M.removal_lines(verdicts).select(*M.REMOVAL_LINE_COLUMNS, bucket),
                 f"{store_dir}/removal_lines", ["request_bucket"])
-    quarantine_rejected(scan, f"{store_dir}/rejected")
-    return M.record_summary(scan, ins, rem)
+    write_partitions(verdicts.where(F.col("rejected_reason").isNotNull()).select(
+        "request_id", "received_at", "body", "rejected_reason", "request_bucket"),
+        f"{store_dir}/rejected", ["request_bucket"])
+    return M.record_summary(verdicts, ins, rem)
 
 
 def record_movements(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

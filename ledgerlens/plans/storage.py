@@ -38,10 +38,17 @@ def default_store(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks (a handful of files instead of one per task), while
+    adaptive execution still splits a partition value that holds a large
+    share of the rows over several tasks.
+    """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.write.mode("overwrite").partitionBy(*partition_cols).format(fmt).save(path))
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
+     .format(fmt).save(path))
 
 
 def store(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> DataFrame:

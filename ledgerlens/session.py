@@ -12,11 +12,14 @@ from ledgerlens.plans.storage import shared_dir
 
 # Settings the plans are designed for: adaptive execution (runtime partition
 # coalescing, skew-join splitting, broadcast of sides measured small), UTC
-# session time and Arrow for the few Python steps.
+# session time, Arrow for the few Python steps, and partition-wise overwrite.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keep small shuffles spread over several tasks: JSON parsing and regex
+    # matching are CPU-bound even when their input is a few megabytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
