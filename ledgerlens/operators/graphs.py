@@ -29,8 +29,11 @@ def transfer_edges(removals: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Per location: the smallest location of its undirected connected group, and the group size.
 
-    Minimum-label propagation: every location starts with itself as label and
-    takes the smallest label among its neighbours until no label changes.
+    Minimum-label propagation with pointer jumping: every location starts
+    with itself as label, takes the smallest label among its neighbours, and
+    then the label of its label. A label is always a location of the same
+    group, so the loop ends with each group's smallest location; jumping
+    halves long chains each round instead of moving one hop per round.
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
@@ -38,7 +41,10 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
         pushed = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = pushed.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        hop = pushed.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        parent = hop.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
+        new = (hop.join(parent, hop.label == parent.p_node, "left")
+               .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label")).checkpoint())
         changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label")).limit(1)
         labels = new
         if not changed.collect():

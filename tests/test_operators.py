@@ -192,3 +192,10 @@ def test_fuzzy_name_match_matches_brute_force(spark):
         d, i = min((_levenshtein(key, e.upper()), i) for i, e in enumerate(entries))
         want[s] = (entries[i], d) if d <= 2 else (None, None)
     assert got == want
+
+
+def test_connected_groups_on_a_long_chain(spark):
+    chain = [(f"L{i:04d}", f"L{i + 1:04d}") for i in range(200)][::-1]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    got = {r.location: (r.group_id, r.group_size) for r in G.connected_groups(edges).collect()}
+    assert got == _groups_brute(chain)
