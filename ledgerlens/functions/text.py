@@ -98,12 +98,20 @@ def leftmost_entry(c: str | Column, entries: Sequence[str]) -> Column:
     """Like :func:`leftmost_label` but returns the catalog entry as written in the catalog.
 
     Case-insensitive equality picks the entry; the first listed entry wins ties.
+    The found text is looked up in a literal map, so the search runs once.
     """
-    label = F.upper(leftmost_label(c, entries))
-    expr = F.lit(None).cast("string")
-    for e in reversed(list(entries)):
-        expr = F.when(label == F.lit(e.upper()), F.lit(e)).otherwise(expr)
-    return expr
+    return entry_lookup(leftmost_label(c, entries), {e: e for e in entries})
+
+
+def entry_lookup(label: Column, values: dict[str, object]) -> Column:
+    """The value of the first key equal to ``label`` ignoring case, from a literal map; null if none."""
+    first: dict[str, object] = {}
+    for k, v in values.items():
+        first.setdefault(k.upper(), v)
+    if not first:
+        return F.lit(None)
+    pairs = [x for k, v in first.items() for x in (F.lit(k), F.lit(v))]
+    return F.element_at(F.create_map(*pairs), F.upper(label))
 
 
 def _make_folder():

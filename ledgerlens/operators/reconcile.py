@@ -16,13 +16,14 @@ The number of scans does not grow with the number of rules.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import contains_ci, is_main_record, leftmost_label, site_key, strip_space
+from ledgerlens.functions.text import contains_ci, entry_lookup, is_main_record, leftmost_label, site_key, strip_space
 from ledgerlens.operators.rules import Rule, lookup, tag_matches
 
 HOME_REGION = "NS"
@@ -194,6 +195,44 @@ def catalog_coverage(ledger_rows: DataFrame, observed_rows: DataFrame, entries:
                        share.cast("double").alias("share"))
 
 
+def catalog_shadowing(ledger_rows: DataFrame, observed_rows: DataFrame, entries: Sequence[str]) -> DataFrame:
+    """Per catalog entry: rows of each side whose name contains it, and rows it labels.
+
+    A name is labelled by its leftmost entry (the entry listed first at the
+    same place), so an entry that rows contain but that labels none of them is
+    shadowed by the entries around it; one that no row contains is unused.
+    Each side is counted per distinct name first, so every name is tested once
+    however many rows repeat it. Entries repeated in the catalog (ignoring
+    case) label nothing after their first listing.
+    """
+    spark = ledger_rows.sparkSession
+    positions = spark.createDataFrame(list(enumerate(entries, start=1)), "catalog_position int, entry string")
+    def side(df: DataFrame, col: str, source: str) -> DataFrame:
+        names = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("name")).agg(
+            F.count(F.lit(1)).alias("rows"))
+        positions_of = {}
+        for i, e in enumerate(entries, start=1):
+            positions_of.setdefault(e, i)
+        label_pos = entry_lookup(leftmost_label("name", entries), positions_of).cast("int")
+        named = names.select("name", "rows", label_pos.alias("label_pos"))
+        hits = tag_matches(named, "name", [(i, re.escape(e)) for i, e in enumerate(entries, start=1)],
+                           "catalog_position")
+        return hits.groupBy("catalog_position").agg(
+            F.sum("rows").alias(f"{source}_rows_containing"),
+            F.sum(F.when(F.col("label_pos") == F.col("catalog_position"), F.col("rows")).otherwise(0))
+            .alias(f"{source}_rows_labelled"))
+
+    ledger = side(ledger_rows, "asset_name", "ledger")
+    observed = side(observed_rows, "unit_type", "observed")
+    out = positions.join(ledger, "catalog_position", "left").join(observed, "catalog_position", "left")
+    counts = ["ledger_rows_containing", "ledger_rows_labelled", "observed_rows_containing", "observed_rows_labelled"]
+    out = out.select("catalog_position", "entry", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    containing = F.col("ledger_rows_containing") + F.col("observed_rows_containing")
+    labelled = F.col("ledger_rows_labelled") + F.col("observed_rows_labelled")
+    status = F.when(containing == 0, "unused").when(labelled == 0, "shadowed").otherwise("used")
+    return out.withColumn("status", status)
+
+
 def unmatched_names_top(ledger_rows: DataFrame, observed_rows: DataFrame, entries: Sequence[str],
                         top: int = 20) -> DataFrame:
     """Per side, the most frequent names the catalog does not label (top-k report)."""

@@ -82,6 +82,16 @@ def name_label_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     return ML.predict(model, names.where(F.col("label").isNull()))
 
 
+def name_label_holdout_accuracy(spark: SparkSession, data_dir: str) -> float:
+    """Share of a held-out fifth of labelled names whose label the model recovers.
+
+    The model is trained on the other four fifths, with the matched code cut
+    out of every name, so it is judged on the words around the code only.
+    """
+    inp = RunInputs(spark, data_dir)
+    return ML.holdout_accuracy(ML.labelled_names(_all_names(inp), inp.accepted_catalog_entries))
+
+
 def discrepancy_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-region sites whose latest radio gap is unusual against their own history.
 

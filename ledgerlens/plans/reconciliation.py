@@ -201,6 +201,12 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.catalog_coverage(*_coverage_sides(inp), inp.catalog_entries)
 
 
+def catalog_shadowing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries that label rows, that rows contain but never get as label, or that no row contains."""
+    inp = RunInputs(spark, data_dir)
+    return C.catalog_shadowing(*_coverage_sides(inp), inp.catalog_entries)
+
+
 def unmatched_names_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per side, the 20 most frequent names no catalog entry labels."""
     inp = RunInputs(spark, data_dir)

@@ -199,3 +199,46 @@ def test_connected_groups_on_a_long_chain(spark):
     edges = spark.createDataFrame(chain, "src string, dst string")
     got = {r.location: (r.group_id, r.group_size) for r in G.connected_groups(edges).collect()}
     assert got == _groups_brute(chain)
+
+
+# -- catalog shadowing -----------------------------------------------------------------
+
+def _leftmost(name, entries):
+    best = None
+    for i, e in enumerate(entries, start=1):
+        at = name.lower().find(e.lower())
+        if at >= 0 and (best is None or at < best[0]):
+            best = (at, i)
+    return None if best is None else best[1]
+
+
+def test_catalog_shadowing_matches_brute_force(spark):
+    from ledgerlens.operators import reconcile as C
+    # RRU shadows RRU22 (same start, listed first); "rru" repeats RRU; ZZZ labels nothing.
+    entries = ["RRU", "RRU22", "BBU", "rru", "ZZZ", "AAU+"]
+    ledger = ["RRU22 unit", "rru22", "BBU RRU", "x BBU", None, "AAU+ 5g", "RRU22 unit", "plain"]
+    observed = ["BBU5900", "RRU 3", "aau+", None, "RRU22", "BBU5900"]
+    lrows = spark.createDataFrame([(n,) for n in ledger], "asset_name string")
+    orows = spark.createDataFrame([(n,) for n in observed], "unit_type string")
+    got = {r.catalog_position: (r.entry, r.ledger_rows_containing, r.ledger_rows_labelled,
+                                r.observed_rows_containing, r.observed_rows_labelled, r.status)
+           for r in C.catalog_shadowing(lrows, orows, entries).collect()}
+    want = {}
+    for i, e in enumerate(entries, start=1):
+        counts = []
+        for names in (ledger, observed):
+            names = [n for n in names if n is not None]
+            counts.append(sum(e.lower() in n.lower() for n in names))
+            counts.append(sum(_leftmost(n, entries) == i for n in names))
+        containing, labelled = counts[0] + counts[2], counts[1] + counts[3]
+        status = "unused" if containing == 0 else "shadowed" if labelled == 0 else "used"
+        want[i] = (e, *counts, status)
+    assert got == want
+    assert got[2][-1] == "shadowed" and got[4][-1] == "shadowed" and got[5][-1] == "unused"
+
+
+# -- label model -----------------------------------------------------------------------
+
+def test_label_model_recovers_held_out_labels(spark, sf01):
+    from ledgerlens.plans import analytics
+    assert analytics.name_label_holdout_accuracy(spark, sf01) >= 0.8
