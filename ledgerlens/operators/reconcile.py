@@ -29,16 +29,16 @@ from ledgerlens.operators.rules import Rule, lookup, tag_matches
 HOME_REGION = "NS"
 
 
-def ledger_side(assets: DataFrame, region: str = HOME_REGION) -> DataFrame:
-    """Main records whose site contains the region code in any case: (site, name, asset_id)."""
+def ledger_side(assets: DataFrame, region: str = HOME_REGION, by: Sequence[str] = ()) -> DataFrame:
+    """Main records whose site contains the region code in any case: (*by, site, name, asset_id)."""
     return assets.where(is_main_record("sub_number") & contains_ci("site", region)).select(
-        "site", F.col("asset_name").alias("name"), "asset_id")
+        *by, "site", F.col("asset_name").alias("name"), "asset_id")
 
 
-def radio_observed_side(units: DataFrame, region: str = HOME_REGION) -> DataFrame:
-    """Units whose region, trimmed and upper-cased, is the region code: (site, name)."""
+def radio_observed_side(units: DataFrame, region: str = HOME_REGION, by: Sequence[str] = ()) -> DataFrame:
+    """Units whose region, trimmed and upper-cased, is the region code: (*by, site, name)."""
     return units.where(site_key("region") == F.lit(region.upper())).select(
-        "site", F.col("unit_type").alias("name"))
+        *by, "site", F.col("unit_type").alias("name"))
 
 
 def transport_observed_side(units: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ class Reconciliation:
     hits: DataFrame  # rule_idx, ledger_rows, observed_rows (matched rows, before any drop)
 
 
-def reconcile(ledger: DataFrame, observed: DataFrame, rules: Sequence[Rule]) -> Reconciliation:
+def reconcile(ledger: DataFrame, observed: DataFrame, rules: Sequence[Rule],
+              by: Sequence[str] = ()) -> Reconciliation:
     """Per rule and site, observed units versus booked assets.
 
     ``ledger`` has columns site, name, asset_id; ``observed`` has site, name.
@@ -61,39 +62,44 @@ def reconcile(ledger: DataFrame, observed: DataFrame, rules: Sequence[Rule]) ->
     matching rows with an asset number. Rows with a null site are dropped after
     matching. A rule yields rows only if it matched a row on both sides; then
     every site of either side appears, a missing side counting 0.
+
+    ``by`` names columns of both sides that split them into independent runs
+    (such as one run per snapshot pair): every count, gate and join is also
+    keyed by them, so many runs share one plan and one scan of each side.
     """
+    by = list(by)
     names = [r.rule_name for r in rules]
     l_pat = [(i, r.ledger_pattern) for i, r in enumerate(rules)]
     o_pat = [(i, r.observed_pattern) for i, r in enumerate(rules)]
 
-    lgroups = ledger.where(F.col("name").isNotNull()).groupBy("site", "name").agg(
+    lgroups = ledger.where(F.col("name").isNotNull()).groupBy(*by, "site", "name").agg(
         F.count(F.lit(1)).alias("rows"), F.count("asset_id").alias("numbered"))
-    ogroups = observed.where(F.col("name").isNotNull()).groupBy("site", "name").agg(
+    ogroups = observed.where(F.col("name").isNotNull()).groupBy(*by, "site", "name").agg(
         F.count(F.lit(1)).alias("rows"))
 
     # Per (rule, site), null sites included: the gate needs every matched row.
-    lrs = tag_matches(lgroups, "name", l_pat).groupBy("rule_idx", "site").agg(
+    lrs = tag_matches(lgroups, "name", l_pat).groupBy(*by, "rule_idx", "site").agg(
         F.sum("rows").alias("ledger_rows"), F.sum("numbered").alias("ledger_count"))
-    ors = tag_matches(ogroups, "name", o_pat).groupBy("rule_idx", "site").agg(
+    ors = tag_matches(ogroups, "name", o_pat).groupBy(*by, "rule_idx", "site").agg(
         F.sum("rows").alias("observed_count"))
 
-    lhits = lrs.groupBy("rule_idx").agg(F.sum("ledger_rows").alias("ledger_rows"))
-    ohits = ors.groupBy("rule_idx").agg(F.sum("observed_count").alias("observed_rows"))
-    hits = lhits.join(ohits, "rule_idx", "full")
+    lhits = lrs.groupBy(*by, "rule_idx").agg(F.sum("ledger_rows").alias("ledger_rows"))
+    ohits = ors.groupBy(*by, "rule_idx").agg(F.sum("observed_count").alias("observed_rows"))
+    hits = lhits.join(ohits, [*by, "rule_idx"], "full")
 
     # Both sides are already hash-partitioned on (rule_idx, site), so the full
     # join adds no exchange. Null sites never pair; they still count towards
     # the rule's gate and are dropped after it. The gate is a window per rule
     # over the joined rows, so each side is scanned once.
-    per_rule = Window.partitionBy("rule_idx")
-    both = (ors.join(lrs, ["rule_idx", "site"], "full")
+    per_rule = Window.partitionBy(*by, "rule_idx")
+    both = (ors.join(lrs, [*by, "rule_idx", "site"], "full")
             .withColumn("_l", F.sum("ledger_rows").over(per_rule))
             .withColumn("_o", F.sum("observed_count").over(per_rule))
             .where((F.col("_l") > 0) & (F.col("_o") > 0) & F.col("site").isNotNull()))
     obs = F.coalesce("observed_count", F.lit(0)).cast("bigint")
     led = F.coalesce("ledger_count", F.lit(0)).cast("bigint")
     result = both.select(
-        "rule_idx", lookup(F.col("rule_idx"), names).alias("rule_name"), "site",
+        *by, "rule_idx", lookup(F.col("rule_idx"), names).alias("rule_name"), "site",
         obs.alias("observed_count"), led.alias("ledger_count"), (obs - led).alias("discrepancy"))
     return Reconciliation(result, hits)
 

@@ -13,7 +13,7 @@ from ledgerlens.operators import model as ML
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import reports as P
 from ledgerlens.plans.context import RunInputs
-from ledgerlens.plans.reconciliation import _radio
+from ledgerlens.plans.reconciliation import radio_per_export
 from ledgerlens.plans.storage import default_store, exists
 
 
@@ -99,20 +99,8 @@ def discrepancy_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     ends on or before it; per site, the gap is the sum of discrepancies over
     all radio rules.
     """
-    from ledgerlens.plans.reconciliation import _week_end
-    inp = RunInputs(spark, data_dir)
-    dumps = [(d, _week_end(d.tag)) for d in inp.dumps]
-    parts = []
-    for export in inp.asset_exports:
-        before = [d for d, end in dumps if end <= export.date]
-        if not before:
-            continue
-        res = _radio(inp, export, before[-1]).result
-        parts.append(res.groupBy("site").agg(F.sum("discrepancy").alias("gap"))
-                     .withColumn("export_date", F.lit(export.date)))
-    if not parts:
+    res = radio_per_export(RunInputs(spark, data_dir))
+    if res is None:
         raise ValueError("no ledger export has an earlier dump")
-    per_site = parts[0]
-    for p in parts[1:]:
-        per_site = per_site.unionByName(p)
+    per_site = res.groupBy("export_date", "site").agg(F.sum("discrepancy").alias("gap"))
     return Q.discrepancy_anomaly(per_site)

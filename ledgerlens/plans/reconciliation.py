@@ -121,35 +121,58 @@ def store_rule_results(result: DataFrame, path: str) -> DataFrame:
     return store_table(result, path, ["rule_name"])
 
 
+def export_dump_pairs(inp: RunInputs) -> list[tuple[S.Snapshot, S.Snapshot]]:
+    """Each valid ledger export with the newest tagged dump whose ISO week ends on or before its date."""
+    dumps = [(d, _week_end(d.tag)) for d in inp.dumps]
+    pairs = []
+    for export in inp.asset_exports:
+        before = [d for d, end in dumps if end <= export.date]
+        if before:
+            pairs.append((export, before[-1]))
+    return pairs
+
+
+def radio_per_export(inp: RunInputs) -> DataFrame | None:
+    """Radio reconciliation of every (ledger export, earlier dump) pair, in one plan.
+
+    Each side is scanned once for all the snapshots it needs and tagged with
+    its pair through a join with the pair index (one row per export, a
+    bounded table); the engine then keys every count, gate and join by the
+    export, so adding exports adds rows, not plan branches. A dump serving
+    several exports is joined to each of them. Returns None when no export
+    has an earlier dump.
+    """
+    pairs = export_dump_pairs(inp)
+    if not pairs:
+        return None
+    index = inp.spark.createDataFrame([(e.name, e.date, d.name) for e, d in pairs],
+                                      "export_file string, export_date date, pair_dump string")
+    assets = (inp.t.asset_ledger.where(F.col("source_file").isin([e.name for e, _ in pairs]))
+              .join(F.broadcast(index.select("export_file")), F.col("source_file") == F.col("export_file")))
+    units = (inp.t.radio_units.where(F.col("dump_file").isin(sorted({d.name for _, d in pairs})))
+             .join(F.broadcast(index.select("export_file", "pair_dump")), F.col("dump_file") == F.col("pair_dump")))
+    by = ["export_file"]
+    rec = C.reconcile(C.ledger_side(assets, by=by), C.radio_observed_side(units, by=by), inp.radio_rules, by=by)
+    return rec.result.join(F.broadcast(index), "export_file").select(
+        "export_date", F.col("pair_dump").alias("dump_file"), *C.RESULT_COLUMNS)
+
+
 def reconciliation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radio totals per rule for every ledger export, paired with the newest dump before it.
 
     A dump precedes an export when its ISO week ends (Sunday) on or before the
-    export date. All pairs run in one plan, one branch per pair.
+    export date. All pairs run in one plan (see :func:`radio_per_export`).
     """
-    inp = RunInputs(spark, data_dir)
-    dumps = [(d, _week_end(d.tag)) for d in inp.dumps]
-    parts = []
-    for export in inp.asset_exports:
-        before = [d for d, end in dumps if end <= export.date]
-        if not before:
-            continue
-        dump = before[-1]
-        res = _radio(inp, export, dump).result
-        parts.append(res.groupBy("rule_name").agg(
-            F.count(F.lit(1)).alias("sites"), F.sum("observed_count").alias("observed_total"),
-            F.sum("ledger_count").alias("ledger_total"),
-            F.sum(F.abs("discrepancy")).alias("abs_discrepancy"),
-        ).select(F.lit(export.date).alias("export_date"), F.lit(dump.name).alias("dump_file"), "rule_name",
-                 *[F.col(c).cast("bigint").alias(c) for c in
-                   ("sites", "observed_total", "ledger_total", "abs_discrepancy")]))
-    if not parts:
+    res = radio_per_export(RunInputs(spark, data_dir))
+    if res is None:
         return spark.createDataFrame([], "export_date date, dump_file string, rule_name string, sites bigint, "
                                          "observed_total bigint, ledger_total bigint, abs_discrepancy bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out = res.groupBy("export_date", "dump_file", "rule_name").agg(
+        F.count(F.lit(1)).alias("sites"), F.sum("observed_count").alias("observed_total"),
+        F.sum("ledger_count").alias("ledger_total"), F.sum(F.abs("discrepancy")).alias("abs_discrepancy"))
+    return out.select("export_date", "dump_file", "rule_name",
+                      *[F.col(c).cast("bigint").alias(c) for c in
+                        ("sites", "observed_total", "ledger_total", "abs_discrepancy")])
 
 
 def _week_end(tag: str):

@@ -38,3 +38,18 @@ def test_plan_matches_reference_sql(spark, data_root, folder, name):
     got = PLANS[name](spark, data_dir)
     want = duck_rows(data_dir, reference_sql.text(name))
     assert as_bag(r for r in got.collect()) == as_bag(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_all_export_pairs_in_one_plan_equal_one_run_per_pair(spark, data_root, folder):
+    from ledgerlens.operators import reconcile as C
+    from ledgerlens.plans.context import RunInputs
+    data_dir = os.path.join(data_root, folder)
+    inp = RunInputs(spark, data_dir)
+    want = []
+    for export, dump in reconciliation.export_dump_pairs(inp):
+        rows = reconciliation._radio(inp, export, dump).result.select(*C.RESULT_COLUMNS).collect()
+        want.extend((export.date, dump.name, *r) for r in rows)
+    got = reconciliation.radio_per_export(inp).collect()
+    assert want
+    assert as_bag(got) == as_bag(want)
