@@ -103,15 +103,23 @@ class Snapshot:
     tag: str | None = None  # 'yyww' for dumps
 
 
+def _bounded_names(df: DataFrame) -> list:
+    # One row per snapshot file: bounded by the number of files, and checked.
+    rows = df.limit(MAX_SNAPSHOTS + 1).collect()
+    if len(rows) > MAX_SNAPSHOTS:
+        raise ValueError(f"more than {MAX_SNAPSHOTS} snapshot files")
+    return rows
+
+
 def ordered_exports(df: DataFrame, kind: str) -> list[Snapshot]:
     """All valid exports of a kind in date order (ties by name); one row per export name."""
-    rows = export_names(df, kind).orderBy("export_date", "source_file").collect()
+    rows = _bounded_names(export_names(df, kind).orderBy("export_date", "source_file"))
     return [Snapshot(r.source_file, r.export_date) for r in rows]
 
 
 def ordered_dumps(units: DataFrame) -> list[Snapshot]:
     """All tagged dumps in (year, week) order."""
-    rows = dump_names(units).orderBy("year", "week").collect()
+    rows = _bounded_names(dump_names(units).orderBy("year", "week"))
     return [Snapshot(r.dump_file, None, r.week_tag) for r in rows]
 
 
