@@ -127,6 +127,43 @@ def observed_unit_moves(per_dump: DataFrame) -> DataFrame:
     return moved.where(F.col("_seen") & ~F.col("from_site").eqNullSafe(F.col("to_site"))).drop("_seen")
 
 
+def site_unit_churn(units: DataFrame, index: DataFrame) -> DataFrame:
+    """Per dump after the first and site: units present, and units that appeared, vanished or stayed.
+
+    A unit is a serial number (trimmed, upper case) at a site (trimmed, upper
+    case); rows without either are not tracked. Every row speaks for its own
+    dump (present now) and for the next dump (present before), so one
+    aggregation per (serial, site, dump) sets both flags. The scan is read
+    once, with no join between dumps. Repeated rows and hot sites are combined
+    map-side before each of the two shuffles.
+    """
+    last = index.agg(F.max("ordinal")).first()[0]
+    if last is None or last < 1:
+        return units.sparkSession.createDataFrame(
+            [], "dump_file string, previous_dump string, site string, units bigint, appeared bigint, "
+                "vanished bigint, stayed bigint")
+    rows = _with_ordinal(units.where(F.col("serial_no").isNotNull() & F.col("site").isNotNull()), index, "dump_file")
+    roles = F.array(
+        F.struct(F.col("ordinal").alias("at"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct((F.col("ordinal") + 1).alias("at"), F.lit(0).alias("now"), F.lit(1).alias("before")))
+    spoken = rows.select(serial_key("serial_no").alias("serial_no"), site_key("site").alias("site"),
+                         F.inline(roles)).where(F.col("at").between(1, last))
+    flags = spoken.groupBy("serial_no", "site", F.col("at").alias("ordinal")).agg(
+        (F.max("now") == 1).alias("in_cur"), (F.max("before") == 1).alias("in_prev"))
+    in_cur, in_prev = F.col("in_cur"), F.col("in_prev")
+    counts = flags.groupBy("ordinal", "site").agg(
+        F.count(F.when(in_cur, 1)).alias("units"),
+        F.count(F.when(in_cur & ~in_prev, 1)).alias("appeared"),
+        F.count(F.when(in_prev & ~in_cur, 1)).alias("vanished"),
+        F.count(F.when(in_cur & in_prev, 1)).alias("stayed"))
+    names = index.select("ordinal", F.col("snap_name").alias("dump_file"))
+    before = index.select((F.col("ordinal") + 1).alias("ordinal"), F.col("snap_name").alias("previous_dump"))
+    # The index has one row per dump, a bounded table.
+    return counts.join(F.broadcast(names), "ordinal").join(F.broadcast(before), "ordinal").select(
+        "dump_file", "previous_dump", "site", *[F.col(c).cast("bigint").alias(c)
+                                                for c in ("units", "appeared", "vanished", "stayed")])
+
+
 def duplicate_serials(units: DataFrame) -> DataFrame:
     """Serials reported at two or more distinct sites within one dump."""
     rows = units.where(F.col("serial_no").isNotNull() & F.col("site").isNotNull()).select(

@@ -242,3 +242,35 @@ def test_catalog_shadowing_matches_brute_force(spark):
 def test_label_model_recovers_held_out_labels(spark, sf01):
     from ledgerlens.plans import analytics
     assert analytics.name_label_holdout_accuracy(spark, sf01) >= 0.8
+
+
+# -- site unit churn -------------------------------------------------------------------
+
+def test_site_unit_churn_matches_set_differences(spark):
+    from ledgerlens.operators import history as H
+    from ledgerlens.sources.snapshots import Snapshot
+    dumps = ["hwinv_W2501.zip", "hwinv_W2502.zip", "hwinv_W2504.zip"]
+    # Made-up dump rows: a serial moving site, case and space variants, repeats, nulls.
+    rows = [
+        (dumps[0], "s1", "a1"), (dumps[0], "S2", "a1"), (dumps[0], "s3", "b1"), (dumps[0], None, "a1"),
+        (dumps[1], " S1", "A1 "), (dumps[1], "s3", "a1"), (dumps[1], "s4", "b1"), (dumps[1], "s4", "b1"),
+        (dumps[1], "s5", None),
+        (dumps[2], "s1", "a1"), (dumps[2], "s3", "a1"), (dumps[2], "s6", "c1"),
+        ("not_a_dump.zip", "s9", "a1"),
+    ]
+    units = spark.createDataFrame(rows, "dump_file string, serial_no string, site string")
+    index = H.snapshot_index(spark, [Snapshot(d, None, d[7:11]) for d in dumps])
+    got = {(r.dump_file, r.site): (r.previous_dump, r.units, r.appeared, r.vanished, r.stayed)
+           for r in H.site_unit_churn(units, index).collect()}
+    pres = collections.defaultdict(set)
+    for d, serial, site in rows:
+        if d in dumps and serial is not None and site is not None:
+            pres[d].add((serial.strip().upper(), site.strip().upper()))
+    want = {}
+    for k in range(1, len(dumps)):
+        cur, prev = pres[dumps[k]], pres[dumps[k - 1]]
+        for site in {s for _, s in cur | prev}:
+            c = {u for u, s in cur if s == site}
+            p = {u for u, s in prev if s == site}
+            want[(dumps[k], site)] = (dumps[k - 1], len(c), len(c - p), len(p - c), len(c & p))
+    assert got == want
