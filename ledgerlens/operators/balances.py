@@ -112,6 +112,17 @@ def book_value_by_site(assets: DataFrame) -> DataFrame:
         F.sum("acquisition_value").alias("acquisition_total"))
 
 
+def asset_age_profile(assets: DataFrame) -> DataFrame:
+    """Main assets per (asset class, capitalization year): count, book and acquisition value.
+
+    A null date or class is its own group, so every main record is counted.
+    """
+    main = assets.where(is_main_record("sub_number"))
+    return main.groupBy("asset_class", F.year("capitalized_on").alias("capitalized_year")).agg(
+        F.count(F.lit(1)).alias("assets"), F.sum("book_value").alias("book_value_total"),
+        F.sum("acquisition_value").alias("acquisition_total"))
+
+
 # ---------------------------------------------------------------------------
 # Stock
 # ---------------------------------------------------------------------------

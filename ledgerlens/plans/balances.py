@@ -69,6 +69,11 @@ def book_value_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.book_value_by_site(RunInputs(spark, data_dir).assets())
 
 
+def asset_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main assets of the newest ledger export per asset class and capitalization year."""
+    return B.asset_age_profile(RunInputs(spark, data_dir).assets())
+
+
 def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock lines of all exports with the quantity text typed as a decimal."""
     return B.typed_scan(RunInputs(spark, data_dir).t.stock_ledger)

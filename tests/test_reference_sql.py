@@ -22,6 +22,7 @@ PLANS = {
     "ledger_equipment_counts": reconciliation.ledger_equipment_counts,
     "observed_equipment_counts": reconciliation.observed_equipment_counts,
     "book_value_by_site": balances.book_value_by_site,
+    "asset_age_profile": balances.asset_age_profile,
     "returns_not_in_ledger": balances.returns_not_in_ledger,
     "latest_archive": history.latest_archive,
 }
