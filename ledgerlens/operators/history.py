@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.text import is_main_record, site_key, strip_space
+from ledgerlens.functions.text import is_main_record, site_key, strip_space, unit_count
 from ledgerlens.sources.snapshots import Snapshot
 
 
@@ -164,6 +164,41 @@ def site_unit_churn(units: DataFrame, index: DataFrame) -> DataFrame:
                                                 for c in ("units", "appeared", "vanished", "stayed")])
 
 
+def stock_turnover(stock: DataFrame, index: DataFrame) -> DataFrame:
+    """Per stock export after the first, warehouse and material: units held now and before, arrived and left.
+
+    Units are the whole quantities the lines hold (unreadable or negative
+    quantities count 0). A material missing from one export holds 0 there.
+    Each (warehouse, material, export) total speaks for its own export (held
+    now) and for the next (held before), so one aggregation lines up
+    consecutive exports with a single scan and no join between them.
+    """
+    last = index.agg(F.max("ordinal")).first()[0]
+    if last is None or last < 1:
+        return stock.sparkSession.createDataFrame(
+            [], "source_file string, previous_file string, warehouse string, material_name string, "
+                "units bigint, units_before bigint, arrived bigint, departed bigint")
+    u = unit_count("quantity")
+    held = _with_ordinal(stock, index, "source_file").groupBy("warehouse", "material_name", "ordinal").agg(
+        F.coalesce(F.sum(F.when(u > 0, u)), F.lit(0)).cast("bigint").alias("units"))
+    roles = F.array(
+        F.struct(F.col("ordinal").alias("at"), F.col("units").alias("now"), F.lit(0).cast("bigint").alias("before")),
+        F.struct((F.col("ordinal") + 1).alias("at"), F.lit(0).cast("bigint").alias("now"),
+                 F.col("units").alias("before")))
+    spoken = held.select("warehouse", "material_name", F.inline(roles)).where(F.col("at").between(1, last))
+    both = spoken.groupBy("warehouse", "material_name", F.col("at").alias("ordinal")).agg(
+        F.sum("now").alias("units"), F.sum("before").alias("units_before"))
+    names = index.select("ordinal", F.col("snap_name").alias("source_file"))
+    before = index.select((F.col("ordinal") + 1).alias("ordinal"), F.col("snap_name").alias("previous_file"))
+    # The index has one row per export, a bounded table.
+    out = both.join(F.broadcast(names), "ordinal").join(F.broadcast(before), "ordinal")
+    return out.select(
+        "source_file", "previous_file", "warehouse", "material_name",
+        F.col("units").cast("bigint").alias("units"), F.col("units_before").cast("bigint").alias("units_before"),
+        F.greatest(F.col("units") - F.col("units_before"), F.lit(0)).cast("bigint").alias("arrived"),
+        F.greatest(F.col("units_before") - F.col("units"), F.lit(0)).cast("bigint").alias("departed"))
+
+
 def duplicate_serials(units: DataFrame) -> DataFrame:
     """Serials reported at two or more distinct sites within one dump."""
     rows = units.where(F.col("serial_no").isNotNull() & F.col("site").isNotNull()).select(

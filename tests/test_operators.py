@@ -274,3 +274,43 @@ def test_site_unit_churn_matches_set_differences(spark):
             p = {u for u, s in prev if s == site}
             want[(dumps[k], site)] = (dumps[k - 1], len(c), len(c - p), len(p - c), len(c & p))
     assert got == want
+
+
+# -- stock turnover ---------------------------------------------------------------------
+
+def test_stock_turnover_lines_up_consecutive_exports(spark):
+    from ledgerlens.operators import history as H
+    from ledgerlens.sources.snapshots import Snapshot
+    files = ["balance_STOCK_31.01.2025.xlsx", "balance_STOCK_28.02.2025.xlsx", "balance_STOCK_31.03.2025.xlsx"]
+    # Made-up stock lines: a repeated line, unreadable and negative quantities, a material
+    # that leaves and one that comes back, a null warehouse.
+    rows = [
+        (files[0], "W1", "cable", "5"), (files[0], "W1", "cable", "5"), (files[0], "W1", "board", "2"),
+        (files[0], None, "cable", "1"),
+        (files[1], "W1", "cable", "3"), (files[1], "W1", "cable", "x"), (files[1], "W2", "board", "-4"),
+        (files[2], "W1", "board", "7"), (files[2], None, "cable", "1"), (files[2], "W1", "cable", "3.0"),
+        ("balance_STOCK_bad.xlsx", "W1", "cable", "100"),
+    ]
+    stock = spark.createDataFrame(rows, "source_file string, warehouse string, material_name string, quantity string")
+    index = H.snapshot_index(spark, [Snapshot(f) for f in files])
+    got = {(r.source_file, r.warehouse, r.material_name): (r.previous_file, r.units, r.units_before, r.arrived,
+                                                           r.departed)
+           for r in H.stock_turnover(stock, index).collect()}
+    held = collections.defaultdict(int)
+    keys = collections.defaultdict(set)
+    for f, w, m, q in rows:
+        if f not in files:
+            continue
+        keys[f].add((w, m))
+        try:
+            v = float(q)
+        except ValueError:
+            v = None
+        if v is not None and v > 0 and v == int(v):
+            held[(f, w, m)] += int(v)
+    want = {}
+    for k in range(1, len(files)):
+        for w, m in keys[files[k]] | keys[files[k - 1]]:
+            now, before = held[(files[k], w, m)], held[(files[k - 1], w, m)]
+            want[(files[k], w, m)] = (files[k - 1], now, before, max(now - before, 0), max(before - now, 0))
+    assert got == want
