@@ -9,7 +9,8 @@ the books hold, and the difference. All rules run in one plan:
    (literal regexes, see :mod:`ledgerlens.operators.rules`) and re-counted per
    (rule, site);
 3. the two sides are full-joined on (rule, site), already co-partitioned, and
-   a per-rule window drops rules that matched nothing on one side.
+   a semi join with the per-rule totals drops rules that matched nothing on
+   one side.
 
 The number of scans does not grow with the number of rules.
 """
@@ -89,13 +90,16 @@ def reconcile(ledger: DataFrame, observed: DataFrame, rules: Sequence[Rule],
 
     # Both sides are already hash-partitioned on (rule_idx, site), so the full
     # join adds no exchange. Null sites never pair; they still count towards
-    # the rule's gate and are dropped after it. The gate is a window per rule
-    # over the joined rows, so each side is scanned once.
-    per_rule = Window.partitionBy(*by, "rule_idx")
+    # the rule's gate (the per-rule totals in ``hits``, taken before any row
+    # is dropped) and are dropped after the join. The gate has one row per
+    # rule (a list bounded when the rules are collected) and is broadcast, so
+    # the joined rows are filtered where they are, with no shuffle by rule.
+    gate = hits.where((F.col("ledger_rows") > 0) & (F.col("observed_rows") > 0)).select(*by, "rule_idx")
+    if not by:
+        gate = F.broadcast(gate)
     both = (ors.join(lrs, [*by, "rule_idx", "site"], "full")
-            .withColumn("_l", F.sum("ledger_rows").over(per_rule))
-            .withColumn("_o", F.sum("observed_count").over(per_rule))
-            .where((F.col("_l") > 0) & (F.col("_o") > 0) & F.col("site").isNotNull()))
+            .where(F.col("site").isNotNull())
+            .join(gate, [*by, "rule_idx"], "left_semi"))
     obs = F.coalesce("observed_count", F.lit(0)).cast("bigint")
     led = F.coalesce("ledger_count", F.lit(0)).cast("bigint")
     result = both.select(
@@ -248,10 +252,16 @@ def unmatched_names_top(ledger_rows: DataFrame, observed_rows: DataFrame, entrie
         return counted.where(leftmost_label("name", entries).isNull()).select(
             F.lit(source).alias("source"), "name", "rows")
 
-    both = side(ledger_rows, "asset_name", "ledger").unionByName(side(observed_rows, "unit_type", "observed"))
-    w = Window.partitionBy("source").orderBy(F.col("rows").desc(), F.col("name").asc())
+    # Each side is cut to its top rows first (a distributed top-k: every
+    # partition keeps its best ``top``), so the ranking window sees ``top``
+    # rows per side however many names miss the catalog.
+    order = [F.col("rows").desc(), F.col("name").asc()]
+    heads = [side(ledger_rows, "asset_name", "ledger").orderBy(*order).limit(top),
+             side(observed_rows, "unit_type", "observed").orderBy(*order).limit(top)]
+    both = heads[0].unionByName(heads[1])
+    w = Window.partitionBy("source").orderBy(*order)
     ranked = both.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= top).select("source", "rank", "name", F.col("rows").cast("bigint"))
+    return ranked.select("source", "rank", "name", F.col("rows").cast("bigint"))
 
 
 def site_discrepancy_ranking(radio: DataFrame, top: int = 50) -> DataFrame:

@@ -54,3 +54,25 @@ def test_all_export_pairs_in_one_plan_equal_one_run_per_pair(spark, data_root, f
     got = reconciliation.radio_per_export(inp).collect()
     assert want
     assert as_bag(got) == as_bag(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unmatched_names_top_matches_brute_force(spark, data_root, folder):
+    import collections
+
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions.text import leftmost_label
+    from ledgerlens.operators import reconcile as C
+    from ledgerlens.plans.context import RunInputs
+    inp = RunInputs(spark, os.path.join(data_root, folder))
+    ledger, observed = C.ledger_label_rows(inp.assets()), C.observed_label_rows(inp.units())
+    got = [tuple(r) for r in C.unmatched_names_top(ledger, observed, inp.catalog_entries).collect()]
+    want = []
+    for source, df, col in (("ledger", ledger, "asset_name"), ("observed", observed, "unit_type")):
+        rows = df.where(F.col(col).isNotNull()).select(
+            F.col(col).alias("n"), leftmost_label(col, inp.catalog_entries).alias("l")).collect()
+        counts = collections.Counter(r.n for r in rows if r.l is None)
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        want += [(source, i + 1, n, c) for i, (n, c) in enumerate(top)]
+    assert sorted(got) == sorted(want)
