@@ -29,6 +29,8 @@ CURRENT = T.StructType([
     T.StructField("last_seen_at", T.TimestampType()),
 ])
 _STATE = T.StructType(CURRENT.fields[1:])
+# The stored current-state table: CURRENT plus its bucket partition column.
+STORED = T.StructType([*CURRENT.fields, T.StructField("bucket", T.IntegerType())])
 
 
 def sightings(units: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def _upsert(store_dir: str):
             return
         merged = upd
         if exists(spark, current):
-            old = read_stored(spark, current, CURRENT.add("bucket", T.IntegerType())).where(
+            old = read_stored(spark, current, STORED).where(
                 F.col("bucket").isin(touched))
             merged = old.join(upd.select("serial_no"), "serial_no", "left_anti").unionByName(upd)
         staging = f"{store_dir}/staging"
@@ -118,5 +120,5 @@ def run(spark: SparkSession, source_dir: str, store_dir: str, glob: str = "*.par
 
 def current(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored current-state table: one row per serial."""
-    return read_stored(spark, f"{store_dir}/current", CURRENT.add("bucket", T.IntegerType())).select(
+    return read_stored(spark, f"{store_dir}/current", STORED).select(
         "serial_no", "dump_file", "site", "last_seen_at")

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from conftest import as_bag, duck_rows
-from ledgerlens.plans import balances, history, reconciliation
+from ledgerlens.plans import balances, history, reconciliation, streams
 from ledgerlens.plans import sql as reference_sql
 
 PLANS = {
@@ -25,6 +25,7 @@ PLANS = {
     "asset_age_profile": balances.asset_age_profile,
     "returns_not_in_ledger": balances.returns_not_in_ledger,
     "latest_archive": history.latest_archive,
+    "unit_last_seen": streams.unit_last_seen,
 }
 
 
