@@ -77,3 +77,28 @@ def test_unmatched_names_top_matches_brute_force(spark, data_root, folder):
         top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
         want += [(source, i + 1, n, c) for i, (n, c) in enumerate(top)]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_movement_stream_equals_batch_recording(spark, data_root, folder):
+    import tempfile
+
+    from ledgerlens.plans import movements
+    data_dir = os.path.join(data_root, folder)
+    streamed = streams.movement_stream(spark, data_dir, store_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-"))
+    batch = movements.record_movements(spark, data_dir, store_dir=tempfile.mkdtemp(prefix="ledgerlens-batch-"))
+    cols = ["request_id", "status", "reason", "install_lines", "removal_lines"]
+    got = streamed.select(*cols).collect()
+    assert got
+    assert as_bag(got) == as_bag(batch.select(*cols).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_movement_counts_keep_their_laws(spark, data_root, folder):
+    import tempfile
+    data_dir = os.path.join(data_root, folder)
+    rows = streams.daily_movement_counts(spark, data_dir,
+                                         store_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-")).collect()
+    assert rows
+    assert all(r.requests >= r.late and r.requests >= r.accepted for r in rows)
+    assert len({r.day for r in rows}) == len(rows)
