@@ -102,3 +102,31 @@ def test_daily_movement_counts_keep_their_laws(spark, data_root, folder):
     assert rows
     assert all(r.requests >= r.late and r.requests >= r.accepted for r in rows)
     assert len({r.day for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_movement_counts_match_brute_force(spark, data_root, folder):
+    import collections
+    import datetime
+    import tempfile
+
+    from ledgerlens.sources.tables import Tables
+    data_dir = os.path.join(data_root, folder)
+    got = {r.day: (r.requests, r.late) for r in streams.daily_movement_counts(
+        spark, data_dir, store_dir=tempfile.mkdtemp(prefix="ledgerlens-stream-")).collect()}
+    first = {}
+    for r in Tables(spark, data_dir).movement_requests.select("request_id", "received_at", "sent_at", "body").collect():
+        if r.request_id is None:
+            continue
+        k = (r.received_at is None, r.received_at, r.body is None, r.body or "")
+        if r.request_id not in first or k < first[r.request_id][0]:
+            first[r.request_id] = (k, r)
+    want = collections.defaultdict(lambda: [0, 0])
+    for _, r in first.values():
+        if r.sent_at is None:
+            continue
+        day = r.sent_at.astimezone(datetime.timezone.utc).date() if r.sent_at.tzinfo else r.sent_at.date()
+        want[day][0] += 1
+        if r.received_at is not None and r.received_at - r.sent_at > datetime.timedelta(hours=48):
+            want[day][1] += 1
+    assert got == {d: tuple(v) for d, v in want.items()}
