@@ -154,12 +154,13 @@ def ledger_label_rows(assets: DataFrame, region: str = HOME_REGION) -> DataFrame
     return assets.where(is_main_record("sub_number") & F.coalesce(F.col("site").contains(region), F.lit(False)))
 
 
-def ledger_equipment_counts(assets: DataFrame, entries: Sequence[str], region: str = HOME_REGION) -> DataFrame:
-    """Per (site, label): main records whose name holds a catalog entry (label as spelled)."""
+def ledger_equipment_counts(assets: DataFrame, entries: Sequence[str], region: str = HOME_REGION,
+                            by: Sequence[str] = ()) -> DataFrame:
+    """Per (*by, site, label): main records whose name holds a catalog entry (label as spelled)."""
     rows = ledger_label_rows(assets, region)
-    labelled = rows.select("site", leftmost_label("asset_name", entries).alias("equipment"))
+    labelled = rows.select(*by, "site", leftmost_label("asset_name", entries).alias("equipment"))
     return (labelled.where(F.col("equipment").isNotNull())
-            .groupBy("site", "equipment").agg(F.count(F.lit(1)).alias("ledger_count")))
+            .groupBy(*by, "site", "equipment").agg(F.count(F.lit(1)).alias("ledger_count")))
 
 
 def observed_label_rows(units: DataFrame, region: str = HOME_REGION) -> DataFrame:

@@ -250,14 +250,17 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ledger equipment counts of every valid export, stored by export date and read back.
 
-    Each export's write replaces only its own partition.
+    Each export's write replaces only its own partition. All exports are
+    counted in one plan: the ledger is read once for the valid exports and
+    tagged with their dates through the export index (one row per export, a
+    bounded table).
     """
     inp = RunInputs(spark, data_dir)
     store = store_dir or default_store(spark, "staged_table", data_dir)
-    parts = [C.ledger_equipment_counts(inp.assets(e), inp.catalog_entries)
-             .withColumn("export_date", F.lit(e.date)) for e in inp.asset_exports]
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
+    index = spark.createDataFrame([(e.name, e.date) for e in inp.asset_exports],
+                                  "export_file string, export_date date")
+    assets = (inp.t.asset_ledger.where(F.col("source_file").isin([e.name for e in inp.asset_exports]))
+              .join(F.broadcast(index), F.col("source_file") == F.col("export_file")))
+    allc = C.ledger_equipment_counts(assets, inp.catalog_entries, by=["export_date"])
     return store_table(allc, store, ["export_date"]).select("export_date", "site", "equipment",
                                             F.col("ledger_count").cast("bigint"))
