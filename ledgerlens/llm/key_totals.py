@@ -21,6 +21,8 @@ SENT = "block int, bucket int, keys binary, counts binary, note binary"
 ANSWERED = "block int, bucket int, totals binary, note binary"
 BUCKET_BYTES = 8 << 20
 LEAST_BUCKETS = 64
+# The largest total; the bit above it marks the first of equal keys.
+MOST = 2**31 - 1
 
 
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
@@ -79,8 +81,11 @@ def note_in(table: pa.Table) -> bytes:
     return next((x for x in table["note"].to_pylist() if x is not None), b"")
 
 
-def totals(sent: DataFrame, most: int) -> DataFrame:
-    """Answer every row with the corpus totals of its keys, none above ``most``. Notes pass unchanged."""
+def totals(sent: DataFrame, most: int, mark_first: bool = False) -> DataFrame:
+    """Answer every row with the corpus totals of its keys, none above ``most``. Notes pass unchanged.
+
+    With ``mark_first``, one of the rows that sent a key gets the total plus MOST + 1.
+    """
     kind = np.uint8 if most < 256 else np.uint32
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -95,6 +100,8 @@ def totals(sent: DataFrame, most: int) -> DataFrame:
         sums = np.bincount(group, np.concatenate(counts)[order]) if len(keys) else np.zeros(0)
         answer = np.empty(len(keys), kind)
         answer[order] = np.minimum(sums, most).astype(kind)[group]
+        if mark_first:
+            answer[order[new]] += kind(MOST + 1)
         ends = np.cumsum([len(p) for p in parts])
         out = [answer[e - len(p):e].tobytes() if len(p) else None for e, p in zip(ends, parts, strict=True)]
         return pa.table([table["block"], table["bucket"], pa.array(out, pa.binary()), table["note"]],

@@ -12,13 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.key_totals import SENT, DistinctKeys, in_blocks, in_order, sent_table, totals
+from ledgerlens.llm.key_totals import MOST, SENT, DistinctKeys, in_blocks, in_order, sent_table, totals
 from ledgerlens.llm.text_hashing import FOLDED, mixed, span_hashes, text_bytes, word_spans
 from ledgerlens.session import ship_package
 
 BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
-MOST = 2**32 - 1
 
 
 def _ngrams(table: pa.Table, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:

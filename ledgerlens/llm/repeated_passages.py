@@ -4,15 +4,15 @@ A byte goes when some 200-byte string over it also starts at another place. A
 full suffix array would answer that, but its suffixes are many times the size
 of the corpus. Four steps keep memory and shuffles small and the answer exact:
 
-1. Suspects. Each 200-byte string names the smallest hash among its 40-byte
-   strings. Equal strings name the same one, so a suffix whose choice is
-   unique in the corpus is left out.
-2. Cover samples. Among the suspects, suffixes at the places of a difference
-   cover (mod 73) are ranked by their first 272 bytes. For any two places, some
-   offset below 73 puts both in the cover; so a long tie between suffixes shows
-   as equal ranks there, and settles the 73 suffixes from that place on.
+1. Cover samples. Each 200-byte string names one place within it: the start of
+   its 40-byte string with the smallest hash. The named places are the cover.
+   Equal strings name the same place, so a string whose sample is unique in the
+   corpus is left out.
+2. Ranks. The strings that name one sample start side by side. They are ranked
+   together by all the bytes they span; equal ranks settle a long tie at once.
 3. Buckets. Only suffixes that no rank has settled, near the ends of repeated
-   passages, are sorted by their first 200 bytes, one bucket at a time.
+   passages, are sorted by their first 200 bytes, one bucket at a time. One
+   member of each settled tie joins them, as they may equal it.
 4. Bytes under repeated strings are removed.
 
 Ranks only need to tell equal from different, so they are 64-bit hashes.
@@ -25,15 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.key_totals import SENT, DistinctKeys, in_blocks, in_order, note_in, sent_table, totals
-from ledgerlens.llm.text_hashing import rolling_hashes, span_hashes, text_bytes
+from ledgerlens.llm.key_totals import MOST, SENT, DistinctKeys, in_blocks, in_order, note_in, sent_table, totals
+from ledgerlens.llm.text_hashing import mixed, rolling_hashes, span_hashes, text_bytes
 from ledgerlens.session import ship_package
 
 LENGTH = 200
 CHOICE = 40
-# Every difference mod 73 is one of two members of the cover.
-PERIOD = 73
-COVER = (0, 1, 3, 7, 15, 31, 36, 54, 63)
 BLOCK_BYTES = 1 << 19
 
 
@@ -74,33 +71,25 @@ class Block:
     def hashes(self, at: np.ndarray, length: int) -> np.ndarray:
         return span_hashes(self.data, at, at + length, seed=length)
 
-    def choices(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all chosen short strings, and for each place the quick hash that the string there chooses."""
-        if self.n < LENGTH:
-            return np.zeros(0, np.int64), np.zeros(self.n, np.uint32)
-        width, most = LENGTH - CHOICE + 1, np.uint32(2**32 - 1)
-        short = rolling_hashes(self.data, CHOICE)
-        short[self.left[:len(short)] < CHOICE] = most
-        chosen = np.zeros(self.n + width - 1, np.uint32)
-        chosen[width - 1:width + self.n - LENGTH] = _sliding(short, width, np.minimum)
-        chosen[width - 1:][~self.whole] = 0
-        # A short string is chosen if the largest choice among the strings over it is its own hash.
-        picked = (_sliding(chosen, width, np.maximum)[:len(short)] == short) & (short != most)
-        return np.flatnonzero(picked), chosen[width - 1:]
-
-    def suspects(self, is_repeated: np.ndarray, at: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """Places whose string chooses a short string that the corpus repeats."""
-        quick = rolling_hashes(self.data, CHOICE)[at[is_repeated]] if len(at) else np.zeros(0, np.uint32)
-        return self.whole & np.isin(chosen, quick)
-
-    def samples(self, suspect: np.ndarray) -> np.ndarray:
-        """Cover places from which PERIOD suspects follow, all within one text."""
-        cover = np.zeros(PERIOD, bool)
-        cover[list(COVER)] = True
-        at = np.flatnonzero(suspect)
-        at = at[cover[at % PERIOD] & (self.left[at] >= LENGTH + PERIOD - 1)]
-        total = np.concatenate([[0], np.cumsum(suspect)])
-        return at[total[at + PERIOD] - total[at] == PERIOD]
+    def samples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cover: each sample, with the first and the last place whose string names it."""
+        if not self.whole.any():
+            return (np.zeros(0, np.int64),) * 3
+        short = rolling_hashes(self.data, CHOICE).astype(np.uint64)
+        # The place in the lower half makes the leftmost of equal hashes the smallest.
+        short = (short << np.uint64(32)) | np.arange(len(short), dtype=np.uint64)
+        starts = np.flatnonzero(self.whole)
+        named = (_sliding(short, LENGTH - CHOICE + 1, np.minimum)[starts] & np.uint64(2**32 - 1)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(named)) + 1
+        first, last = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(named)]]) - 1
+        return named[first], starts[first], starts[last]
+
+
+def _within(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All places from each first to its last."""
+    sizes = last - first + 1
+    skipped = np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
+    return np.arange(int(sizes.sum())) + skipped
 
 
 def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -117,47 +106,53 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     dealt, n_buckets = in_blocks(docs, block_bytes)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def note(key: tuple, *ranges: np.ndarray) -> tuple:
-        """Ranges that the block needs again in the next stage; they travel with its keys."""
-        sizes = np.array([len(r) for r in ranges], np.int64)
+    def note(key: tuple, *columns: np.ndarray) -> tuple:
+        """Places that the block needs again in the next stage; they travel with its keys."""
         number = key[0].as_py()
-        return number, number % n_buckets, None, None, np.concatenate([sizes, *ranges]).tobytes()
+        sizes = np.array([len(c) for c in columns])
+        return number, number % n_buckets, None, None, np.concatenate([sizes, *columns]).astype(np.uint32).tobytes()
 
     def noted(answers: pa.Table, n: int) -> list[np.ndarray]:
-        flat = np.frombuffer(note_in(answers), np.int64)
+        flat = np.frombuffer(note_in(answers), np.uint32).astype(np.int64)
         return np.split(flat[n:], np.cumsum(flat[:n])[:-1])
 
-    def send_choices(key: tuple, table: pa.Table) -> pa.Table:
+    def ranks(block: Block, sample: np.ndarray, first: np.ndarray, last: np.ndarray) -> DistinctKeys:
+        spans = span_hashes(block.data, first, last + LENGTH, seed=1)
+        return DistinctKeys.of(mixed(spans + (sample - first).astype(np.uint64)), n_buckets)
+
+    def send_samples(key: tuple, table: pa.Table) -> pa.Table:
         block = Block(in_order(table))
-        keys = DistinctKeys.of(block.hashes(block.choices()[0], CHOICE), n_buckets)
-        return sent_table(list(keys.rows(key[0].as_py(), 2)))
+        keys = DistinctKeys.of(block.hashes(block.samples()[0], CHOICE), n_buckets)
+        return sent_table(list(keys.rows(key[0].as_py(), MOST)))
 
-    def send_samples(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+    def send_ranks(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(in_order(table))
-        at, chosen = block.choices()
-        keys = DistinctKeys.of(block.hashes(at, CHOICE), n_buckets)
-        suspect = block.suspects(keys.answers(answers, np.uint8) > 1, at, chosen)
-        ranks = block.hashes(block.samples(suspect), LENGTH + PERIOD - 1)
-        return sent_table([note(key, _ranges(suspect)), *DistinctKeys.of(ranks, n_buckets).rows(key[0].as_py(), 2)])
+        found = block.samples()
+        total = DistinctKeys.of(block.hashes(found[0], CHOICE), n_buckets).answers(answers, np.uint32)
+        sample, first, last = (x[total > 1] for x in found)
+        keys = ranks(block, sample, first, last)
+        return sent_table([note(key, sample, first, last, total[total > 1]), *keys.rows(key[0].as_py(), MOST)])
 
     def send_unsettled(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(in_order(table))
-        suspect = _marks(noted(answers, 1)[0], block.n)
-        at = block.samples(suspect)
-        ranks = DistinctKeys.of(block.hashes(at, LENGTH + PERIOD - 1), n_buckets)
-        tied = at[ranks.answers(answers, np.uint8) > 1]
-        settled = _marks(np.stack([tied, tied + PERIOD], 1).ravel(), block.n)
-        open_ = suspect & ~settled
-        strings = DistinctKeys.of(block.hashes(np.flatnonzero(open_), LENGTH), n_buckets)
-        return sent_table([note(key, _ranges(settled), _ranges(open_)), *strings.rows(key[0].as_py(), 2)])
+        sample, first, last, total = noted(answers, 4)
+        found = ranks(block, sample, first, last).answers(answers, np.uint32)
+        equal, is_first = found & MOST, found > MOST
+        settled = equal > 1
+        # A tie that holds every place with its sample has no others to be compared with.
+        sort = ~settled | is_first & (equal != total)
+        strings = DistinctKeys.of(block.hashes(_within(first[sort], last[sort]), LENGTH), n_buckets)
+        return sent_table([note(key, first[settled], last[settled], first[sort], last[sort]),
+                           *strings.rows(key[0].as_py(), 2)])
 
     def remove(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
         block = Block(table)
-        settled, open_ = noted(answers, 2)
-        at = np.flatnonzero(_marks(open_, block.n))
+        first, last, sorted_first, sorted_last = noted(answers, 4)
+        repeated = np.zeros(block.n, bool)
+        repeated[_within(first, last)] = True
+        at = _within(sorted_first, sorted_last)
         strings = DistinctKeys.of(block.hashes(at, LENGTH), n_buckets)
-        repeated = _marks(settled, block.n)
         repeated[at[strings.answers(answers, np.uint8) > 1]] = True
         runs = _ranges(repeated)
         runs[1::2] += LENGTH - 1
@@ -174,8 +169,8 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "spans"])
 
     blocks = dealt.groupBy("block")
-    answers = totals(blocks.applyInArrow(send_choices, SENT), 2)
-    answers = totals(blocks.cogroup(answers.groupBy("block")).applyInArrow(send_samples, SENT), 2)
+    answers = totals(blocks.applyInArrow(send_samples, SENT), MOST)
+    answers = totals(blocks.cogroup(answers.groupBy("block")).applyInArrow(send_ranks, SENT), MOST, mark_first=True)
     answers = totals(blocks.cogroup(answers.groupBy("block")).applyInArrow(send_unsettled, SENT), 2)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         remove, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, spans array<array<bigint>>")
