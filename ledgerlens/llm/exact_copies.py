@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.storage import shared_dir
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Copies compared with one copy of the stored text; larger groups are split over several.
-COPIES_A_GROUP = 256
+# State on disk, closed after each batch: a job that ends with its input needs no store kept open.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def folded(text: Column) -> Column:
@@ -55,38 +56,37 @@ def remember(spark: SparkSession, incoming: str, state: str, files_a_batch: int
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(changed, f"batch={number}"))
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for k, v in STATE_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         entries.writeStream.outputMode("update").foreachBatch(save).option(
             "checkpointLocation", os.path.join(state, "stream")).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     latest = spark.read.parquet(changed).groupBy("digest").agg(F.max_by(F.struct("keep", "n"), "batch").alias("e"))
     return latest.select("digest", F.col("e.keep.doc_id").alias("keep_id"), F.col("e.keep.file").alias("keep_file"), "e.n")
 
 
-def _differing(docs: DataFrame, hits: DataFrame, digest_bits: int) -> DataFrame:
-    """The hits whose bytes differ from the stored text: ``doc_id, digest, text``.
+def _digest(text: Column, bits: int) -> Column:
+    return F.substring(sha256_of(text), 1, bits // 4)
 
-    A large group of copies is spread over several keys, each with its own
-    copy of the stored text.
-    """
-    spread = F.greatest(F.lit(1), F.ceil(F.col("n") / COPIES_A_GROUP)).cast("int")
-    texts = docs.select("doc_id", folded(F.col("text")).alias("text"))
-    found = texts.join(hits.withColumnRenamed("doc_id", "of_doc"), F.col("doc_id").eqNullSafe(F.col("of_doc"))).where(
-        _digest(F.col("text"), digest_bits) == F.col("digest"))
-    stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    stored = found.where(stays).groupBy("digest").agg(F.first("text").alias("stored"), F.max(spread).alias("parts"))
-    stored = stored.select(F.col("digest").alias("of_digest"), "stored", F.explode(F.sequence(
-        F.lit(0), F.col("parts") - 1)).alias("of_part"))
-    copies = found.where(~stays).withColumn("part", F.pmod(F.xxhash64("doc_id"), spread))
-    return copies.join(stored, (F.col("digest") == F.col("of_digest")) & (F.col("part") == F.col("of_part"))).where(
-        "text != stored").select("doc_id", "digest", "text")
 
+def _texts_of(docs: DataFrame, digests: DataFrame, digest_bits: int) -> DataFrame:
+    """``doc_id, digest, text`` of the documents whose digest is listed."""
+    texts = docs.select("doc_id", folded(F.col("text")).alias("text")).withColumn("digest", _digest(F.col("text"), digest_bits))
+    return texts.join(digests.select(F.col("digest").alias("listed")), F.col("digest") == F.col("listed"), "left_semi")
 
-def _digest(text: Column, bits: int) -> Column:
-    return F.substring(sha256_of(text), 1, bits // 4)
+
+def colliding(docs: DataFrame, entries: DataFrame, digest_bits: int) -> DataFrame:
+    """Digests that were hit by a text with other bytes than the stored one.
+
+    All texts of a digest are equal if the smallest is the largest. Tasks
+    combine their copies first, so a large group of copies meets nowhere.
+    """
+    return _texts_of(docs, entries.where("n > 1"), digest_bits).groupBy("digest").agg(
+        F.min("text").alias("low"), F.max("text").alias("high")).where("low != high").select("digest")
 
 
 def find_copies(docs: DataFrame, state: str | None = None, files_a_batch: int | None = None,
@@ -107,28 +107,23 @@ def find_copies(docs: DataFrame, state: str | None = None, files_a_batch: int |
     docs.select("doc_id", sha256_of(folded(F.col("text"))).alias("text_sha256"), F.input_file_name().alias("file")).select(
         "*", F.substring("text_sha256", 1, digest_bits // 4).alias("digest")).write.parquet(incoming)
     entries = remember(spark, incoming, state or os.path.join(work, "state"), files_a_batch)
-    seen = spark.read.parquet(incoming).select("doc_id", "digest", "text_sha256").join(entries, "digest")
-    differing = _differing(docs, seen.where("n > 1").select("doc_id", "digest", "keep_id", "n").distinct(),
-                           digest_bits).checkpoint()
-    found = seen.select("doc_id", "digest", "keep_id", "n", "text_sha256", "keep_file")
-    if not differing.isEmpty():
-        found = _regrouped(found, differing)
+    found = spark.read.parquet(incoming).select("doc_id", "digest", "text_sha256").join(entries, "digest")
+    mixed = colliding(docs, entries, digest_bits).checkpoint()
+    if not mixed.isEmpty():
+        found = _regrouped(found, _texts_of(docs, mixed, digest_bits))
     return found.select("doc_id", "keep_id", F.col("n").alias("group_size"),
                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "keep_file")
 
 
-def _regrouped(found: DataFrame, differing: DataFrame) -> DataFrame:
-    """Group documents that share a digest but not their bytes by their full texts instead."""
-    groups = differing.groupBy("digest", "text").agg(F.max("doc_id").alias("own_keep"), F.count(F.lit(1)).alias("own_n"))
-    moved = differing.join(groups, ["digest", "text"]).select(
-        F.col("doc_id").alias("m_doc"), F.col("digest").alias("m_digest"), "own_keep", "own_n").distinct()
-    lost = differing.groupBy(F.col("digest").alias("l_digest")).agg(F.count(F.lit(1)).alias("lost"))
-    joined = found.join(moved, F.col("doc_id").eqNullSafe(F.col("m_doc")) & (F.col("digest") == F.col("m_digest")), "left")
-    joined = joined.join(lost, F.col("digest") == F.col("l_digest"), "left")
-    apart = F.col("m_digest").isNotNull()
-    return joined.select("doc_id", F.when(apart, F.col("own_keep")).otherwise(F.col("keep_id")).alias("keep_id"),
-                         F.when(apart, F.col("own_n")).otherwise(F.col("n") - F.coalesce("lost", F.lit(0))).alias("n"),
-                         "text_sha256", F.when(~apart, F.col("keep_file")).alias("keep_file"))
+def _regrouped(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Group documents whose digest stands for several texts by their whole texts instead."""
+    groups = texts.groupBy("digest", "text").agg(F.max("doc_id").alias("own_keep"), F.count(F.lit(1)).alias("own_n"))
+    own = groups.select(sha256_of(F.col("text")).alias("of_text"), "own_keep", "own_n")
+    apart = F.col("of_text").isNotNull()
+    return found.join(own, F.col("text_sha256") == F.col("of_text"), "left").select(
+        "doc_id", F.when(apart, F.col("own_keep")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(apart, F.col("own_n")).otherwise(F.col("n")).alias("n"), "text_sha256",
+        F.when(~apart, F.col("keep_file")).alias("keep_file"))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
