@@ -28,39 +28,55 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 300_000
 
 
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def vocabulary_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary with its tokens as bytes. Its file writes bytes without a visible character as later ones."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+    return {bytes(byte_of[c] for c in token): number for token, number in vocabulary.items()}
+
+
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
     Byte-level BPE never joins text across a single space between two words,
     so a text's ids are those of its words, each with the space before it.
-    Texts where white space follows a space are encoded whole.
+    New words go through tiktoken with the same vocabulary, which is several
+    times as fast on them. Texts where white space follows a space, or that
+    hold a special token, are encoded whole by tokenizers.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-        self._runs = re.compile(r" \s")
+        whole = Tokenizer.from_file(path)
+        special = [t.content for t in whole.get_added_tokens_decoder().values()]
+        ranks = vocabulary_bytes({t: i for t, i in whole.get_vocab(with_added_tokens=False).items() if t not in special})
+        self._whole = whole.encode
+        self._word = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._known: dict[str, bytes] = {}
+        self._odd = re.compile("|".join([r" \s", *map(re.escape, special)]))
 
-    def _look_up(self, known: dict[str, bytes], word: str, text: str) -> bytes:
-        if len(known) >= KEPT_WORDS:
-            known.clear()
-        ids = array("I", self._encode(text, add_special_tokens=False).ids).tobytes()
+    def _look_up(self, word: str) -> bytes:
+        ids = array("I", self._word(" " + word)).tobytes()
         if len(word) < 64:
-            known[word] = ids
+            if len(self._known) >= KEPT_WORDS:
+                self._known.clear()
+            self._known[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self._runs.search(text):
-            return array("I", self._encode(text, add_special_tokens=False).ids).tobytes()
-        words = text.split(" ")
-        known = self._later
-        out = [self._first.get(words[0]) or self._look_up(self._first, words[0], words[0])]
-        out += [known.get(w) or self._look_up(known, w, " " + w) for w in words[1:]]
-        return b"".join(out)
+        if self._odd.search(text):
+            return array("I", self._whole(text, add_special_tokens=False).ids).tobytes()
+        first, *words = text.split(" ")
+        known = self._known.get
+        return array("I", self._word(first)).tobytes() + b"".join([known(w) or self._look_up(w) for w in words])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
