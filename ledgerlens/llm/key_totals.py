@@ -25,6 +25,16 @@ LEAST_BUCKETS = 64
 MOST = 2**31 - 1
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones: compression then shrinks the empty high bytes."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """``doc_id, text, block`` with blocks of about ``block_bytes`` of text, and the number of buckets to use."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -60,13 +70,14 @@ class DistinctKeys:
         cuts = np.flatnonzero(np.diff(self.buckets)) + 1
         if len(self.keys):
             for a, b in zip([0, *cuts], [*cuts, len(self.keys)], strict=True):
-                yield block, int(self.buckets[a]), self.keys[a:b].tobytes(), counts[a:b].tobytes(), None
+                steps = np.diff(self.keys[a:b], prepend=np.uint64(0))
+                yield block, int(self.buckets[a]), to_planes(steps), to_planes(counts[a:b]), None
 
     def answers(self, table: pa.Table, kind: type) -> np.ndarray:
         """The totals that came back, one for each key as given."""
         rows = [x for x in table.select(["bucket", "totals"]).to_pylist() if x["totals"] is not None]
-        joined = b"".join(x["totals"] for x in sorted(rows, key=lambda x: x["bucket"]))
-        return np.frombuffer(joined, kind)[self.place]
+        parts = [from_planes(x["totals"], kind) for x in sorted(rows, key=lambda x: x["bucket"])]
+        return np.concatenate([np.zeros(0, kind), *parts])[self.place]
 
 
 def sent_table(rows: list[tuple]) -> pa.Table:
@@ -89,8 +100,8 @@ def totals(sent: DataFrame, most: int, mark_first: bool = False) -> DataFrame:
     kind = np.uint8 if most < 256 else np.uint32
 
     def add_up(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x or b"", np.uint64) for x in table["keys"].to_pylist()]
-        counts = [np.frombuffer(x or b"", kind) for x in table["counts"].to_pylist()]
+        parts = [np.cumsum(from_planes(x or b"", np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+        counts = [from_planes(x or b"", kind) for x in table["counts"].to_pylist()]
         keys = np.concatenate(parts)
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
@@ -103,7 +114,7 @@ def totals(sent: DataFrame, most: int, mark_first: bool = False) -> DataFrame:
         if mark_first:
             answer[order[new]] += kind(MOST + 1)
         ends = np.cumsum([len(p) for p in parts])
-        out = [answer[e - len(p):e].tobytes() if len(p) else None for e, p in zip(ends, parts, strict=True)]
+        out = [to_planes(answer[e - len(p):e]) if len(p) else None for e, p in zip(ends, parts, strict=True)]
         return pa.table([table["block"], table["bucket"], pa.array(out, pa.binary()), table["note"]],
                         ["block", "bucket", "totals", "note"])
 
