@@ -35,6 +35,8 @@ MISS = 1e-5
 FAMILY_PERCENT = 60
 # Texts verified together; larger families are split into pairs of blocks.
 BLOCK = 4000
+# Links joined within one task.
+LINKS_A_TASK = 500_000
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -171,8 +173,8 @@ def family_links(firsts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(src, id_type), pa.array(dst, id_type)], ["src", "dst"])
 
     parts = int(firsts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Sorting by a hash besides the bucket gives each bucket leaders of its own.
-    return met.repartition(parts, "bucket").sortWithinPartitions("bucket", F.xxhash64("bucket", "doc_id")).select(
+    # Two orders for all buckets: most then share their leaders, which keeps the links few.
+    return met.repartition(parts, "bucket").sortWithinPartitions("bucket", F.xxhash64(F.col("bucket") % 2, "doc_id")).select(
         "bucket", "doc_id", "signature").mapInArrow(link, f"src {kind}, dst {kind}").distinct()
 
 
@@ -253,6 +255,42 @@ def verified_links(docs: DataFrame, families: DataFrame, size: int, percent: int
         verify, f"src {kind}, dst {kind}")
 
 
+def joined_groups(links: DataFrame) -> DataFrame:
+    """The connected components of ``src, dst``: ``location, group_id`` (its smallest member), ``group_size``.
+
+    Each task joins its links first and passes on one link per text. One task
+    is enough for few links; otherwise the tasks' groups are joined over the
+    cluster.
+    """
+    kind = links.schema["src"].dataType.simpleString()
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        if not len(table):
+            return
+        names, places = np.unique(np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()]), return_inverse=True)
+        a, b = np.split(places, 2)
+        root = np.arange(len(names))
+        while True:
+            least = np.minimum(root[a], root[b])
+            new = root.copy()
+            for end in (a, b):
+                np.minimum.at(new, root[end], least)
+                np.minimum.at(new, end, least)
+            new = new[new]
+            if (new == root).all():
+                break
+            root = new
+        yield pa.RecordBatch.from_arrays([pa.array(names[root]), pa.array(names)], ["src", "dst"])
+
+    tasks = -(-links.count() // LINKS_A_TASK)
+    joined = links.coalesce(max(1, tasks)).mapInArrow(join, f"src {kind}, dst {kind}").checkpoint()
+    if tasks > 1:
+        return connected_groups(joined)
+    sizes = joined.groupBy(F.col("src").alias("group_id")).agg(F.count(F.lit(1)).alias("group_size"))
+    return joined.select(F.col("dst").alias("location"), F.col("src").alias("group_id")).join(sizes, "group_id")
+
+
 def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -270,12 +308,12 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     first = equal.select(F.col("first_id").alias("doc_id"))
     firsts = known.where("set_key is not null").join(first.distinct(), "doc_id", "left_semi").dropDuplicates(
         ["doc_id"]).checkpoint()
-    families = connected_groups(family_links(firsts).checkpoint())
+    families = joined_groups(family_links(firsts).checkpoint())
     members = families.join(firsts.select("doc_id", "signature"), F.col("location") == F.col("doc_id")).select(
         F.col("doc_id").alias("of_doc"), "signature", F.col("group_id").alias("family"),
         F.col("group_size").alias("family_size"))
     links = verified_links(docs, members, shingle_words, percent).checkpoint()
-    groups = connected_groups(links).select("location", "group_id")
+    groups = joined_groups(links).select("location", "group_id")
     of_set = equal.join(groups, F.col("first_id") == F.col("location"), "left").select(
         F.col("set_key").alias("of_set"), F.coalesce("group_id", "first_id").alias("component_id"))
     out = known.select("doc_id", "n_shingles", "set_key").join(of_set, F.col("set_key") == F.col("of_set"), "left")

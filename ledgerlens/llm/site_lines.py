@@ -8,9 +8,14 @@ The same line stays on hosts where it is rare.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.plans.storage import shared_dir
+
 # Elements that begin or end a line of text.
 LINE_TAGS = ("address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h1|h2|h3|h4|h5|"
              "h6|head|header|hr|html|li|main|nav|ol|option|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul")
@@ -43,14 +48,14 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3)
     common line meets in one task. A host has fewer than its mean number of
     lines per page / ``ratio`` such lines, so they fit in one row per host.
     """
-    split = pages.select("page_id", host_of(F.col("url")).alias("host"),
-                         text_lines(F.coalesce("html", F.lit(""))).alias("lines"))
+    path = os.path.join(shared_dir(pages.sparkSession), "site-lines", uuid.uuid4().hex)
+    pages.select("page_id", host_of(F.col("url")).alias("host"),
+                 text_lines(F.coalesce("html", F.lit(""))).alias("lines")).write.parquet(path)
+    split = pages.sparkSession.read.parquet(path)  # pages are parsed once
     hashes = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
-    # One more entry per page, null, counts the host's pages.
-    marks = split.select("host", F.explode(F.array_append(hashes, F.lit(None).cast("bigint"))).alias("line"))
-    counts = marks.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.where("line is null").select(F.col("host").alias("of"), F.col("n").alias("pages"))
-    common = counts.where((F.col("n") >= least_pages) & F.col("line").isNotNull()).join(
+    counts = split.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    totals = split.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("pages"))
+    common = counts.where(F.col("n") >= least_pages).join(
         totals, F.col("host") == F.col("of")).where(F.col("n") > ratio * F.col("pages"))
     site = common.groupBy(F.col("host").alias("site")).agg(F.collect_set("line").alias("boilerplate"))
     joined = split.join(site, F.col("host") == F.col("site"), "left")
