@@ -265,9 +265,10 @@ def joined_groups(links: DataFrame) -> DataFrame:
     kind = links.schema["src"].dataType.simpleString()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        full = [b for b in batches if b.num_rows]
+        if not full:
             return
+        table = pa.Table.from_batches(full)
         names, places = np.unique(np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()]), return_inverse=True)
         a, b = np.split(places, 2)
         root = np.arange(len(names))
