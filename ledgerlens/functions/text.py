@@ -56,9 +56,13 @@ def contains_ci(c: str | Column, text: str) -> Column:
     return regex_search(c, re.escape(text))
 
 
+# Text that reads as the number 0. A cast would also accept '0d' and '0f'.
+_ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
+
+
 def is_main_record(sub_number: str | Column) -> Column:
     """Sub-number 0 marks the main asset record; '0', '0.0' and '000' all qualify."""
-    return F.coalesce(strip_space(sub_number).try_cast("double") == 0, F.lit(False))
+    return F.coalesce(strip_space(sub_number).rlike(_ZERO_TEXT), F.lit(False))
 
 
 # Quantity text accepted as a number: optional minus sign, digits, and an

@@ -211,27 +211,20 @@ def stock_movements(units: DataFrame, removals: DataFrame) -> DataFrame:
     """Stock units with every reported transfer of the same asset number; the marker never joins."""
     moves = removals.select(F.col("asset_id").alias("_aid"), "source_file", "source_row", "origin",
                             "destination")
-    key = F.when(F.col("asset_id") != F.lit(STOCK_MARKER), F.col("asset_id"))
-    j = units.withColumn("_aid", key).join(moves, "_aid", "left")
-    return j.select(*STOCK_UNIT_COLUMNS, "source_file", "source_row", "origin", "destination")
+    # Units without an asset number stay out of the join: their null keys would all meet in one task.
+    numbered = F.col("asset_id") != F.lit(STOCK_MARKER)
+    columns = [*STOCK_UNIT_COLUMNS, "source_file", "source_row", "origin", "destination"]
+    joined = units.where(numbered).withColumn("_aid", F.col("asset_id")).join(moves, "_aid", "left").select(*columns)
+    return joined.unionByName(units.where(~numbered).select(*STOCK_UNIT_COLUMNS), allowMissingColumns=True)
 
 
 def stock_installs(units: DataFrame, installs: DataFrame) -> DataFrame:
-    """Stock units beside the install lines reported for the same material name.
-
-    Install lines are first reduced to one row per material (line count and
-    installed quantity), so a common material does not pair every unit with
-    every line; units without install lines keep one row with 0 lines.
-    """
-    per_material = (installs.where(F.col("material_name").isNotNull()).groupBy("material_name")
-                    .agg(F.count(F.lit(1)).alias("install_lines"),
-                         F.sum(typed_quantity("quantity")).cast("decimal(18,3)").alias("installed_quantity"),
-                         F.countDistinct("site").alias("install_sites")))
-    j = units.join(per_material, "material_name", "left")
-    return j.select(*STOCK_UNIT_COLUMNS,
-                    F.coalesce("install_lines", F.lit(0)).cast("bigint").alias("install_lines"),
-                    F.coalesce("installed_quantity", F.lit(0)).cast("decimal(18,3)").alias("installed_quantity"),
-                    F.coalesce("install_sites", F.lit(0)).cast("bigint").alias("install_sites"))
+    """Stock units with every install line of the same material name; units without one keep one row."""
+    lines = installs.where(F.col("material_name").isNotNull()).select(
+        F.col("material_name").alias("_material"), "source_file", "source_row", F.col("site").alias("install_site"),
+        F.col("quantity").alias("installed_quantity"))
+    j = units.join(lines, units.material_name == F.col("_material"), "left")
+    return j.select(*STOCK_UNIT_COLUMNS, "source_file", "source_row", "install_site", "installed_quantity")
 
 
 def installs_vs_stock(installs: DataFrame, stock: DataFrame) -> DataFrame:

@@ -37,15 +37,14 @@ def asset_sites(assets: DataFrame, index: DataFrame) -> DataFrame:
     return main.groupBy("asset_id", "ordinal", "snap_date").agg(F.min(site_key("site")).alias("site"))
 
 
-def ledger_snapshot_diff(sites: DataFrame) -> DataFrame:
-    """Assets added, removed or moved between consecutive exports (export_date of the later one)."""
-    last = sites.agg(F.max("ordinal")).first()[0]
-    if last is None:
-        return sites.sparkSession.createDataFrame(
-            [], "export_date date, asset_id string, change string, old_site string, new_site string")
-    dates = sites.select("ordinal", "snap_date").distinct()
+def ledger_snapshot_diff(sites: DataFrame, index: DataFrame) -> DataFrame:
+    """Assets added, removed or moved between consecutive exports (export_date of the later one).
+
+    The exports come from ``index``: one without any main record removes all assets.
+    """
+    dates = index.select("ordinal", "snap_date")
     cur = sites.select("asset_id", "ordinal", F.col("site").alias("new_site"), F.lit(True).alias("_now"))
-    prev = sites.where(F.col("ordinal") < last).select(
+    prev = sites.select(
         "asset_id", (F.col("ordinal") + 1).alias("ordinal"), F.col("site").alias("old_site"),
         F.lit(True).alias("_before"))
     j = cur.where(F.col("ordinal") > 0).join(prev, ["asset_id", "ordinal"], "full")

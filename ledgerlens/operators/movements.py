@@ -36,7 +36,15 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 
 def _variant(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant, or null unless all of it is one JSON value.
+
+    The parser ignores text after the first value. Inside an array with a
+    marker behind it, such text breaks the array or adds elements.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"~end~"]')))
+    whole = (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (
+        F.try_variant_get(wrapped, "$[1]", "string") == "~end~")
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _items(v: Column) -> Column:

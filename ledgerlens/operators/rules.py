@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,10 +78,11 @@ def _collect_bounded(df: DataFrame, what: str) -> list:
     return rows
 
 
-def _regex_ok(p: str) -> bool:
+def _regex_ok(spark: SparkSession, p: str) -> bool:
+    """Whether the engine that will run the pattern, Java's, compiles it."""
     try:
-        re.compile(p)
-    except re.error:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(CASE_INSENSITIVE + p)
+    except IllegalArgumentException:
         return False
     return True
 
@@ -104,7 +107,7 @@ def validated_rows(rule_rows: DataFrame) -> list[tuple]:
         pats = (r.observed_pattern, r.ledger_pattern)
         if any(_blank(p) for p in pats):
             reason = "blank_pattern"
-        elif not all(_regex_ok(p) for p in pats):
+        elif not all(_regex_ok(rule_rows.sparkSession, p) for p in pats):
             reason = "invalid_regex"
         elif (r.family, r.rule_name) in seen:
             reason = "duplicate_name"

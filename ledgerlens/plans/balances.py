@@ -88,7 +88,8 @@ def _units(inp: RunInputs, warehouse: str | None = None, name_pattern: str = "",
            rejects_dir: str | None = None) -> DataFrame:
     lines = B.stock_lines(inp.stock(), warehouse, name_pattern)
     if rejects_dir is not None:
-        write_partitions(B.rejected_stock_lines(lines), rejects_dir, ["source_file"])
+        # The write replaces the whole export's quarantine, so it holds the lines of every warehouse.
+        write_partitions(B.rejected_stock_lines(B.stock_lines(inp.stock())), rejects_dir, ["source_file"])
     return B.stock_units(lines, inp.assets())
 
 

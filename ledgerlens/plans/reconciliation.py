@@ -6,6 +6,9 @@ lists, and run the operators of :mod:`ledgerlens.operators.reconcile`.
 
 from __future__ import annotations
 
+import datetime
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,20 +76,20 @@ def reconciliation_run(spark: SparkSession, data_dir: str, store_dir: str | None
     replacing only the rules this run reports; ``statuses`` and ``rejected``
     partitioned by the run's snapshot pair. Every write replaces partitions, so
     a run stopped midway and restarted leaves the same tables as one clean run.
-    Returns the stored results of this run's snapshot pair.
+    Returns the stored results of this run: its exports, dump and rule lists.
     """
     inp = RunInputs(spark, data_dir)
     store = store_dir or default_store(spark, "reconciliation_run", data_dir)
     rows, radio, transport = _run_rows(inp)
     tag = [F.lit(inp.assets_export.date).alias("export_date"), F.lit(inp.dump.tag).alias("week_tag")]
-    stored = store_table(rows.select("*", *tag), f"{store}/results", ["family", "rule_name"])
+    rules = hashlib.sha1(repr((inp.radio_rules, inp.transport_rules)).encode()).hexdigest()
+    run_key = F.lit(f"{inp.assets_export.name}|{inp.dump.name}|{inp.transport_export.name}|{rules}").alias("run_key")
+    stored = store_table(rows.select("*", *tag, run_key), f"{store}/results", ["family", "rule_name"])
     status = C.rule_status(inp.validation, {R.RADIO: (inp.radio_rules, radio.hits),
                                             R.TRANSPORT: (inp.transport_rules, transport.hits)})
-    run_key = F.lit(f"{inp.assets_export.name}|{inp.dump.name}|{inp.transport_export.name}").alias("run_key")
     write_partitions(status.select("*", *tag, run_key), f"{store}/statuses", ["run_key"])
     write_partitions(inp.validation.where(~F.col("accepted")).select("*", run_key), f"{store}/rejected", ["run_key"])
-    return stored.where((F.col("export_date") == F.lit(inp.assets_export.date))
-                        & (F.col("week_tag") == F.lit(inp.dump.tag))).select(
+    return stored.where(F.col("run_key") == run_key).select(
         "family", "rule_name", "site", F.col("observed_count").cast("bigint"),
         F.col("ledger_count").cast("bigint"), F.col("discrepancy").cast("bigint"))
 
@@ -176,9 +179,9 @@ def reconciliation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _week_end(tag: str):
-    import datetime
+    # Counted from week 1, so that week 53 of a year with 52 weeks is the week after its last.
     year, week = 2000 + int(tag[:2]), int(tag[2:])
-    return datetime.date.fromisocalendar(year, week, 7)
+    return datetime.date.fromisocalendar(year, 1, 7) + datetime.timedelta(weeks=week - 1)
 
 
 def ledger_equipment_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

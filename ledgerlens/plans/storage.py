@@ -31,10 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+# Part of every stored table's path; a change to what plans store raises it, so that old rows are not read again.
+STORE_VERSION = "v2"
+
+
 def default_store(spark: SparkSession, name: str, data_dir: str) -> str:
     """A stable folder for one plan's tables over one input folder."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "ledgerlens", name, digest)
+    return os.path.join(shared_dir(spark), "ledgerlens", STORE_VERSION, name, digest)
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
