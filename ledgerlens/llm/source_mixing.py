@@ -119,7 +119,7 @@ def mix(docs: DataFrame, block: int = 128, seed: int = 17) -> DataFrame:
     # A few numbers per document are checkpointed: the texts are read once, and row numbers stay as they are.
     sizes = sized(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     targets = source_targets(sizes).checkpoint()
-    pieces = shuffled_pieces(sizes, seed, max(1, sizes.count() // 20_000), block)
+    pieces = shuffled_pieces(sizes, seed, max(1, sizes.count() // 2_000), block)
     blocks = F.ceil(F.col("source_size") / block)
     slots = schedule(targets, block).join(targets.select(F.col("source").alias("of"), blocks.alias("blocks")),
                                           F.col("source").eqNullSafe(F.col("of")))
