@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import (
     STOCK_MARKER, contains_ci, is_main_record, regex_search, site_key, typed_quantity, unit_count,
 )
+from ledgerlens.operators.rules import containing
 
 ASSET_COLUMNS = ["asset_id", "asset_name", "batch", "site"]
 RETURN_COLUMNS = ["asset_id", "asset_name", "site", "destination", "storage_code", "quantity",
@@ -82,17 +83,23 @@ def json_records(balance: DataFrame) -> DataFrame:
     return balance.select("site", rec.alias("record"))
 
 
-def returns_by_contractor(returns: DataFrame, contractors: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+def storage_owners(returns: DataFrame, contractors: DataFrame) -> DataFrame:
+    """Distinct (storage_code, contractor) where the code contains one of the contractor's codes, ignoring case."""
+    codes = contractors.select("contractor", F.explode(F.split("storage_pattern", "[|]")).alias("code")).where("code != ''")
+    return containing(returns.select("storage_code").distinct(), "storage_code", codes, "code").select(
+        "storage_code", "contractor").distinct()
+
+
+def returns_by_contractor(returns: DataFrame, contractors: DataFrame) -> DataFrame:
     """Return lines and quantities per (contractor, site), all contractors in one pass.
 
-    ``contractors`` is the collected contractor list (a small lookup table);
-    each line is tagged with every contractor whose codes it contains.
+    Lines are summed per storage code before the codes meet their contractors;
+    a line counts for every contractor whose codes it contains.
     """
-    tags = F.array_compact(F.array(*[F.when(any_code("storage_code", codes), F.lit(name))
-                                     for name, codes in contractors]))
-    tagged = returns.select("site", "quantity", F.explode(tags).alias("contractor"))
-    return tagged.groupBy("contractor", "site").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("decimal(18,3)").alias("quantity"))
+    per_code = returns.groupBy("storage_code", "site").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"))
+    return per_code.join(storage_owners(returns, contractors), "storage_code").groupBy("contractor", "site").agg(
+        F.sum("lines").alias("lines"), F.sum("quantity").cast("decimal(18,3)").alias("quantity"))
 
 
 def returns_not_in_ledger(returns: DataFrame, assets: DataFrame) -> DataFrame:

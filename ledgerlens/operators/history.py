@@ -58,6 +58,32 @@ def ledger_snapshot_diff(sites: DataFrame, index: DataFrame) -> DataFrame:
                       F.when(F.col("change") != "removed", F.col("new_site")).alias("new_site"))
 
 
+def book_value_rollforward(assets: DataFrame, index: DataFrame) -> DataFrame:
+    """Per export after the first and asset class: opening, added, removed, changed and closing book value.
+
+    An asset is a trimmed asset_id within its class; sub-records count, rows
+    repeated in full count once. Each value speaks for its own export and for
+    the next one, so one aggregation lines both up without a self-join.
+    """
+    last = index.agg(F.max("ordinal")).first()[0] or 0
+    rows = _with_ordinal(assets.where("asset_id is not null").distinct(), index.select("snap_name", "ordinal"), "source_file")
+    values = rows.groupBy("ordinal", "asset_class", strip_space("asset_id").alias("asset_id")).agg(
+        F.sum(F.coalesce("book_value", F.lit(0.0))).alias("v"))
+    both = values.select("asset_class", "asset_id", F.explode(F.array(
+        F.struct(F.col("ordinal"), F.col("v").alias("now"), F.lit(None).cast("double").alias("before")),
+        F.struct((F.col("ordinal") + 1).alias("ordinal"), F.lit(None).cast("double").alias("now"), F.col("v").alias(
+            "before")))).alias("s")).select("asset_class", "asset_id", "s.*").where(F.col("ordinal").between(1, last))
+    per = both.groupBy("ordinal", "asset_class", "asset_id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    now, before = F.col("now"), F.col("before")
+    total = lambda v, name: F.round(F.coalesce(F.sum(v), F.lit(0.0)), 2).alias(name)
+    out = per.groupBy("ordinal", "asset_class").agg(
+        total(before, "opening_value"), total(F.when(before.isNull(), now), "added_value"),
+        total(F.when(now.isNull(), before), "removed_value"), total(now - before, "value_change"),
+        total(now, "closing_value"))
+    return out.join(F.broadcast(index.select("ordinal", F.col("snap_date").alias("export_date"))), "ordinal").select(
+        "export_date", "asset_class", "opening_value", "added_value", "removed_value", "value_change", "closing_value")
+
+
 def location_stays(sites: DataFrame, index: DataFrame) -> DataFrame:
     """Maximal runs of consecutive exports with the asset at one site (null is a site value).
 

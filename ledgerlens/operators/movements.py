@@ -12,10 +12,14 @@ value. Non-text values are rendered as JSON text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import CONDITION_NEW, CONDITION_USED, STOCK_MARKER
+from ledgerlens.functions.text import CONDITION_NEW, CONDITION_USED, STOCK_MARKER, unit_count
+from ledgerlens.operators.ordering import running_total
 
 INSTALL_TYPE = "montage"
 INSTALL_WORK_KIND = "монтаж"
@@ -167,7 +171,8 @@ def install_lines(scan: DataFrame) -> DataFrame:
         (F.col("rank") + INSTALL_FIRST_ROW).cast("bigint").alias("line_no"),
         field(item, "name").alias("material_name"), F.lit(INSTALL_WORK_KIND).alias("work_kind"),
         field(item, "destination").alias("site"), field(item, "count").alias("quantity"),
-        condition.alias("material_condition"), "received_at")
+        condition.alias("material_condition"), field(item, "warehouse").alias("warehouse"),
+        field(item, "party").alias("batch"), "received_at")
 
 
 INSTALL_LINE_COLUMNS = ["request_id", "item_pos", "line_no", "material_name", "work_kind", "site", "quantity",
@@ -175,6 +180,34 @@ INSTALL_LINE_COLUMNS = ["request_id", "item_pos", "line_no", "material_name", "w
 REMOVAL_LINE_COLUMNS = ["request_id", "item_pos", "line_no", "asset_id", "asset_name", "origin", "destination"]
 
 
+def stock_allocation(installs: DataFrame, stock: DataFrame, exports: Sequence[tuple[str, date]]) -> DataFrame:
+    """What each install item gets from the warehouse stock, first come first served.
+
+    ``exports`` lists the stock exports (name, date). An item draws on the
+    newest one dated before the day its request came in; items before the first
+    export, without a whole positive quantity, or without warehouse or batch
+    are left out. Each export starts afresh. Items are served in order of
+    ``received_at, request_id, item_pos`` and get what is left, up to what they ask.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    dates = F.array(*[F.lit(d) for _, d in exports]).cast("array<date>")
+    asked = installs.select(
+        "request_id", "item_pos", "received_at", F.array_max(F.filter(dates, lambda d: d < day)).alias("export_date"),
+        "warehouse", "batch", unit_count("quantity").alias("asked")).where(
+        "asked > 0 and export_date is not null and warehouse is not null and batch is not null")
+    # One entry per export file.
+    dated = F.create_map(*[F.lit(x) for pair in exports for x in pair]) if exports else F.lit(None)
+    held = stock.select(F.element_at(dated, F.col("source_file")).alias("export_date") if exports else F.lit(
+        None).cast("date").alias("export_date"), "warehouse", "batch", unit_count("quantity").alias("n")).where(
+        "n > 0 and export_date is not null").groupBy("export_date", "warehouse", "batch").agg(F.sum("n").alias("held"))
+    keys = ["export_date", "warehouse", "batch"]
+    queued = running_total(asked, keys, ["received_at", "request_id", "item_pos"], "asked")
+    left = F.coalesce("held", F.lit(0)) - F.col("before")
+    return queued.join(held, keys, "left").select(
+        "request_id", "item_pos", *keys, "asked",
+        F.greatest(F.lit(0), F.least("asked", left)).cast("bigint").alias("granted"))
+
+
 def record_summary(scan: DataFrame, installs: DataFrame, removals: DataFrame) -> DataFrame:
     """Per request: recorded or rejected, with the number of lines on each sheet."""
     ic = installs.groupBy("request_id").agg(F.count(F.lit(1)).alias("_i"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import contains_ci, entry_lookup, is_main_record, leftmost_label, site_key, strip_space
-from ledgerlens.operators.rules import Rule, lookup, tag_matches
+from ledgerlens.operators.rules import Rule, containing, lookup, tag_matches
 
 HOME_REGION = "NS"
 
@@ -69,43 +69,62 @@ def reconcile(ledger: DataFrame, observed: DataFrame, rules: Sequence[Rule],
     keyed by them, so many runs share one plan and one scan of each side.
     """
     by = list(by)
-    names = [r.rule_name for r in rules]
-    l_pat = [(i, r.ledger_pattern) for i, r in enumerate(rules)]
-    o_pat = [(i, r.observed_pattern) for i, r in enumerate(rules)]
+    lgroups, ogroups = _named_groups(ledger, observed, by)
+    compared = _compare(tag_matches(lgroups, "name", [(i, r.ledger_pattern) for i, r in enumerate(rules)]),
+                        tag_matches(ogroups, "name", [(i, r.observed_pattern) for i, r in enumerate(rules)]),
+                        by, "rule_idx", few_rules=not by)
+    names = lookup(F.col("rule_idx"), [r.rule_name for r in rules])
+    result = compared.result.select(*by, "rule_idx", names.alias("rule_name"), "site", "observed_count",
+                                    "ledger_count", "discrepancy")
+    return Reconciliation(result, compared.hits)
 
-    lgroups = ledger.where(F.col("name").isNotNull()).groupBy(*by, "site", "name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("asset_id").alias("numbered"))
-    ogroups = observed.where(F.col("name").isNotNull()).groupBy(*by, "site", "name").agg(
-        F.count(F.lit(1)).alias("rows"))
 
+def reconcile_literals(ledger: DataFrame, observed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Like :func:`reconcile`, with one rule per row of ``texts`` (rule_name), matched as literal text.
+
+    There can be as many rules as the data has distinct texts.
+    """
+    lgroups, ogroups = _named_groups(ledger, observed, [])
+    return _compare(containing(lgroups, "name", texts, "rule_name"), containing(ogroups, "name", texts, "rule_name"),
+                    [], "rule_name", few_rules=False).result
+
+
+def _named_groups(ledger: DataFrame, observed: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows per distinct (site, name), so that each name is matched once per site."""
+    return (ledger.where(F.col("name").isNotNull()).groupBy(*by, "site", "name").agg(
+                F.count(F.lit(1)).alias("rows"), F.count("asset_id").alias("numbered")),
+            observed.where(F.col("name").isNotNull()).groupBy(*by, "site", "name").agg(
+                F.count(F.lit(1)).alias("rows")))
+
+
+def _compare(ledger_hits: DataFrame, observed_hits: DataFrame, by: list[str], rule: str,
+             few_rules: bool) -> Reconciliation:
+    """Counts per rule and site from the groups that each rule matched on either side."""
     # Per (rule, site), null sites included: the gate needs every matched row.
-    lrs = tag_matches(lgroups, "name", l_pat).groupBy(*by, "rule_idx", "site").agg(
+    lrs = ledger_hits.groupBy(*by, rule, "site").agg(
         F.sum("rows").alias("ledger_rows"), F.sum("numbered").alias("ledger_count"))
-    ors = tag_matches(ogroups, "name", o_pat).groupBy(*by, "rule_idx", "site").agg(
-        F.sum("rows").alias("observed_count"))
+    ors = observed_hits.groupBy(*by, rule, "site").agg(F.sum("rows").alias("observed_count"))
 
-    lhits = lrs.groupBy(*by, "rule_idx").agg(F.sum("ledger_rows").alias("ledger_rows"))
-    ohits = ors.groupBy(*by, "rule_idx").agg(F.sum("observed_count").alias("observed_rows"))
-    hits = lhits.join(ohits, [*by, "rule_idx"], "full")
+    lhits = lrs.groupBy(*by, rule).agg(F.sum("ledger_rows").alias("ledger_rows"))
+    ohits = ors.groupBy(*by, rule).agg(F.sum("observed_count").alias("observed_rows"))
+    hits = lhits.join(ohits, [*by, rule], "full")
 
-    # Both sides are already hash-partitioned on (rule_idx, site), so the full
+    # Both sides are already hash-partitioned on (rule, site), so the full
     # join adds no exchange. Null sites never pair; they still count towards
     # the rule's gate (the per-rule totals in ``hits``, taken before any row
     # is dropped) and are dropped after the join. The gate has one row per
-    # rule (a list bounded when the rules are collected) and is broadcast, so
-    # the joined rows are filtered where they are, with no shuffle by rule.
-    gate = hits.where((F.col("ledger_rows") > 0) & (F.col("observed_rows") > 0)).select(*by, "rule_idx")
-    if not by:
+    # rule. For a list bounded when its rules are collected it is broadcast,
+    # so the joined rows are filtered where they are.
+    gate = hits.where((F.col("ledger_rows") > 0) & (F.col("observed_rows") > 0)).select(*by, rule)
+    if few_rules:
         gate = F.broadcast(gate)
-    both = (ors.join(lrs, [*by, "rule_idx", "site"], "full")
+    both = (ors.join(lrs, [*by, rule, "site"], "full")
             .where(F.col("site").isNotNull())
-            .join(gate, [*by, "rule_idx"], "left_semi"))
+            .join(gate, [*by, rule], "left_semi"))
     obs = F.coalesce("observed_count", F.lit(0)).cast("bigint")
     led = F.coalesce("ledger_count", F.lit(0)).cast("bigint")
-    result = both.select(
-        *by, "rule_idx", lookup(F.col("rule_idx"), names).alias("rule_name"), "site",
-        obs.alias("observed_count"), led.alias("ledger_count"), (obs - led).alias("discrepancy"))
-    return Reconciliation(result, hits)
+    return Reconciliation(both.select(*by, rule, "site", obs.alias("observed_count"), led.alias("ledger_count"),
+                                      (obs - led).alias("discrepancy")), hits)
 
 
 RESULT_COLUMNS = ["rule_name", "site", "observed_count", "ledger_count", "discrepancy"]

@@ -1,24 +1,22 @@
 """Reconciliation rules: validation, and matching names against many regexes at once.
 
-Rule lists are lookup tables (an equipment catalog, a transport rule sheet, or
-rules generated from observed spellings). They are collected to the driver
+Rule lists are lookup tables kept by hand (an equipment catalog, a transport
+rule sheet). They are collected to the driver
 once, behind a size check, and turned into literal regex tests: every pattern
 is compiled once per task instead of once per row pair, and a name is tested
 against all rules in one projection. Large rule lists are split into chunks of
-``CHUNK`` rules whose hits are unioned, so there is no cap on the rule count,
-only on the size of one projection.
+``CHUNK`` rules whose hits are unioned. Literal texts drawn from the data, which
+can be any number, are matched by an equality join instead (:func:`containing`).
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,15 +138,26 @@ def accepted_rules(validation: DataFrame, family: str) -> list[Rule]:
     return accepted_from_rows([tuple(r) for r in rows], family)
 
 
-def literal_rules(texts: DataFrame, text_col: str, family: str = RADIO) -> list[Rule]:
-    """One rule per distinct text, matching that text literally (no regex meaning)."""
-    rows = _collect_bounded(texts.select(text_col).distinct().orderBy(text_col), "generated rules")
-    out = []
-    for i, r in enumerate(rows, start=1):
-        t = r[text_col]
-        p = re.escape(t)
-        out.append(Rule(family, i, t, p, p))
-    return out
+def containing(texts: DataFrame, text_col: str, parts: DataFrame, part_col: str) -> DataFrame:
+    """Join each row of ``texts`` with every row of ``parts`` whose text it contains, ignoring case.
+
+    Texts are cut into substrings of the lengths that occur among the parts,
+    so this is an equality join: neither list passes through the driver, and
+    the work does not grow with texts times parts. Each pair comes once. Nulls
+    match nothing; every text contains the empty one.
+    """
+    sought = parts.withColumn("_part", F.upper(part_col)).where("_part is not null")
+    lengths = sorted(r[0] for r in sought.select(F.length("_part")).distinct().collect())  # at most the longest part
+    text = F.upper(text_col)
+
+    def cut(n: int) -> Column:
+        """Every substring of n characters."""
+        every = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, F.lit(n)))
+        return F.when(F.length(text) >= n, every).otherwise(F.array().cast("array<string>"))
+
+    cuts = [cut(n) for n in lengths]
+    pieces = F.array_distinct(F.concat(*cuts)) if cuts else F.array().cast("array<string>")
+    return texts.withColumn("_part", F.explode(pieces)).join(sought, "_part").drop("_part")
 
 
 def _hits(name: Column, patterns: Sequence[tuple[int, str]]) -> Column:

@@ -51,11 +51,7 @@ def json_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def returns_by_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return lines and quantities per contractor and site, all contractors in one pass."""
     inp = RunInputs(spark, data_dir)
-    rows = inp.t.contractors.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("contractor list too large to tag lines with")
-    contractors = [(r.contractor, [c for c in r.storage_pattern.split("|") if c]) for r in rows]
-    return B.returns_by_contractor(inp.t.asset_returns, contractors)
+    return B.returns_by_contractor(inp.t.asset_returns, inp.t.contractors)
 
 
 def returns_not_in_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import movements as M
 from ledgerlens.operators import reports as P
 from ledgerlens.operators.ordering import global_ordinal
+from ledgerlens.plans.context import RunInputs
 from ledgerlens.plans.storage import default_store, store, write_partitions
 from ledgerlens.sources.tables import Tables
 
@@ -68,6 +69,13 @@ def record_movements(spark: SparkSession, data_dir: str, store_dir: str | None =
     return record_scan(_scan(spark, data_dir), out)
 
 
+def request_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which install items of movement requests the warehouse stock can serve, first come first served."""
+    inp = RunInputs(spark, data_dir)
+    return M.stock_allocation(M.install_lines(_scan(spark, data_dir)), inp.t.stock_ledger,
+                              [(s.name, s.date) for s in inp.snapshots["stock"]])
+
+
 SINK_COLUMNS = ["source_file", "sheet", "source_row", "col_a", "col_b", "col_c", "col_d", "col_e", "request_id"]
 
 

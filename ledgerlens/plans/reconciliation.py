@@ -19,10 +19,8 @@ from ledgerlens.plans.storage import default_store, store as store_table, write_
 from ledgerlens.sources import snapshots as S
 
 
-def _radio(inp: RunInputs, assets: S.Snapshot | None = None, dump: S.Snapshot | None = None,
-           rules: list[R.Rule] | None = None) -> C.Reconciliation:
-    return C.reconcile(C.ledger_side(inp.assets(assets)), C.radio_observed_side(inp.units(dump)),
-                       rules if rules is not None else inp.radio_rules)
+def _radio(inp: RunInputs, assets: S.Snapshot | None = None, dump: S.Snapshot | None = None) -> C.Reconciliation:
+    return C.reconcile(C.ledger_side(inp.assets(assets)), C.radio_observed_side(inp.units(dump)), inp.radio_rules)
 
 
 def _transport(inp: RunInputs) -> C.Reconciliation:
@@ -44,9 +42,9 @@ def reconcile_generated_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radio reconciliation with one literal rule per distinct observed unit type."""
     inp = RunInputs(spark, data_dir)
     types = (C.observed_label_rows(inp.units()).where(F.col("unit_type").isNotNull())
-             .select(C.trim_upper("unit_type").alias("t")))
-    rules = R.literal_rules(types, "t")
-    return _radio(inp, rules=rules).result.select(*C.RESULT_COLUMNS)
+             .select(C.trim_upper("unit_type").alias("rule_name")).distinct())
+    return C.reconcile_literals(C.ledger_side(inp.assets()), C.radio_observed_side(inp.units()), types).select(
+        *C.RESULT_COLUMNS)
 
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:

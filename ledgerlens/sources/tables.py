@@ -58,6 +58,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("source_file", S), ("file_bytes", L), ("modified_at", TS),
         ("sheet_names", T.ArrayType(S)), ("magic", S),
     ),
+    # Days on which field reports were worked and return requests received.
+    "report_journal": _schema(("source_file", S), ("work_date", D)),
+    "return_journal": _schema(("request_no", S), ("received_on", D)),
     "movement_requests": _schema(
         ("request_id", S), ("sent_at", TS), ("received_at", TS), ("body", S),
     ),
@@ -117,6 +120,14 @@ class Tables:
     def report_files(self) -> DataFrame:
         return self._read("report_files")
 
+    @cached_property
+    def report_journal(self) -> DataFrame:
+        return self._read("report_journal")
+
+    @cached_property
+    def return_journal(self) -> DataFrame:
+        return self._read("return_journal")
+
     @cached_property
     def movement_requests(self) -> DataFrame:
         return self._read("movement_requests")

@@ -9,11 +9,17 @@ import os
 import pytest
 
 from conftest import as_bag, duck_rows
-from ledgerlens.plans import balances, history, reconciliation, streams
+from ledgerlens.plans import balances, field_work, history, reconciliation, streams
 from ledgerlens.plans import sql as reference_sql
 
 PLANS = {
     "reconcile_radio": reconciliation.reconcile_radio,
+    "reconcile_generated_rules": reconciliation.reconcile_generated_rules,
+    "book_value_rollforward": history.book_value_rollforward,
+    "equipment_replacements": field_work.equipment_replacements,
+    "return_lag_by_contractor": field_work.return_lag_by_contractor,
+    "transfer_posting": field_work.transfer_posting,
+    "stocktaking_sheet": field_work.stocktaking_sheet,
     "site_assets": balances.site_assets,
     "site_returns": balances.site_returns,
     "returns_by_contractor": balances.returns_by_contractor,
