@@ -109,6 +109,8 @@ def movement_verdicts(first: DataFrame) -> DataFrame:
 
 def movement_scan(requests: DataFrame) -> DataFrame:
     """One verdict per request from its first delivery: item count, or the reason it is rejected."""
+    # JSON allows a key to be repeated; the last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return movement_verdicts(first_deliveries(requests))
 
 
@@ -127,7 +129,8 @@ def field(item: Column, key: str) -> Column:
     data = item["data"]
     own = item[key] if key in _ENVELOPE_KEYS else F.lit(None).cast("string")
     present = F.coalesce(F.map_contains_key(data, F.lit(key)), F.lit(False))
-    return F.when(present, F.element_at(data, F.lit(key))).otherwise(own)
+    last = F.try_element_at(F.filter(F.map_entries(data), lambda e: e["key"] == key), F.lit(-1))["value"]
+    return F.when(present, last).otherwise(own)
 
 
 def _has_data_key(item: Column, key: str) -> Column:

@@ -160,14 +160,6 @@ def rule_status(validation: DataFrame, hits_by_family: dict[str, tuple[Sequence[
 # Catalog label counts (the catalog entries as literal text, leftmost match)
 # ---------------------------------------------------------------------------
 
-def catalog_entries(catalog: DataFrame) -> list[str]:
-    """Catalog entries in entry order (a bounded lookup list); empty entries are skipped."""
-    rows = catalog.where(F.length("pattern") > 0).orderBy("entry_no").select("pattern").limit(100_001).collect()
-    if len(rows) > 100_000:
-        raise ValueError("catalog too large to use as one pattern")
-    return [r.pattern for r in rows]
-
-
 def ledger_label_rows(assets: DataFrame, region: str = HOME_REGION) -> DataFrame:
     """Main records whose site contains the region code exactly as written (upper case)."""
     return assets.where(is_main_record("sub_number") & F.coalesce(F.col("site").contains(region), F.lit(False)))

@@ -132,12 +132,6 @@ def accepted_from_rows(rows: list[tuple], family: str) -> list[Rule]:
     return sorted(out, key=lambda r: r.entry_no)
 
 
-def accepted_rules(validation: DataFrame, family: str) -> list[Rule]:
-    """Accepted rules of one family from a validation DataFrame."""
-    rows = _collect_bounded(validation.where((F.col("family") == family) & F.col("accepted")), f"{family} rules")
-    return accepted_from_rows([tuple(r) for r in rows], family)
-
-
 def containing(texts: DataFrame, text_col: str, parts: DataFrame, part_col: str) -> DataFrame:
     """Join each row of ``texts`` with every row of ``parts`` whose text it contains, ignoring case.
 

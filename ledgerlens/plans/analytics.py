@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -67,13 +68,14 @@ def name_label_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Catalog labels predicted for asset names the catalog does not recognise.
 
     The model is trained on the labelled names of all valid exports and stored
-    under ``model_dir`` in a folder named after the newest export; a stored
-    model for that export is reused instead of trained again.
+    under ``model_dir`` in a folder named after the newest export and a digest
+    of the catalog; a stored model for both is reused instead of trained again.
     """
     inp = RunInputs(spark, data_dir)
     names = ML.labelled_names(_all_names(inp), inp.accepted_catalog_entries)
+    catalog = hashlib.sha256("\n".join(inp.accepted_catalog_entries).encode()).hexdigest()[:16]
     base = model_dir or default_store(spark, "name_label_model", data_dir)
-    path = os.path.join(base, f"export={inp.assets_export.date}", f"model={ML.MODEL_VERSION}")
+    path = os.path.join(base, f"export={inp.assets_export.date}", f"catalog={catalog}", f"model={ML.MODEL_VERSION}")
     if exists(spark, os.path.join(path, "metadata"), fmt="text"):
         model = PipelineModel.load(path)
     else:

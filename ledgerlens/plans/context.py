@@ -21,41 +21,39 @@ class RunInputs:
         self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
 
-    # -- snapshots ---------------------------------------------------------
-    @cached_property
-    def snapshots(self) -> dict[str, list[S.Snapshot]]:
-        t = self.t
-        return S.all_snapshots(t.asset_ledger, t.stock_ledger, t.transport_units, t.radio_units)
-
-    def _latest(self, kind: str) -> S.Snapshot:
-        snaps = self.snapshots[kind]
+    # -- snapshots: each kind is looked up in its own table, when it is first needed
+    def _latest(self, snaps: list[S.Snapshot], kind: str) -> S.Snapshot:
         if not snaps:
             raise S.NoSnapshotError(f"no validly named {kind} snapshot")
         return snaps[-1]
 
     @cached_property
     def assets_export(self) -> S.Snapshot:
-        return self._latest("assets")
+        return self._latest(self.asset_exports, "assets")
 
     @cached_property
     def stock_export(self) -> S.Snapshot:
-        return self._latest("stock")
+        return self._latest(self.stock_exports, "stock")
 
     @cached_property
     def transport_export(self) -> S.Snapshot:
-        return self._latest("transport")
+        return self._latest(S.ordered_exports(self.t.transport_units, "transport"), "transport")
 
     @cached_property
     def dump(self) -> S.Snapshot:
-        return self._latest(S.DUMP_KIND)
+        return self._latest(self.dumps, S.DUMP_KIND)
 
     @cached_property
     def asset_exports(self) -> list[S.Snapshot]:
-        return self.snapshots["assets"]
+        return S.ordered_exports(self.t.asset_ledger, "assets")
+
+    @cached_property
+    def stock_exports(self) -> list[S.Snapshot]:
+        return S.ordered_exports(self.t.stock_ledger, "stock")
 
     @cached_property
     def dumps(self) -> list[S.Snapshot]:
-        return self.snapshots[S.DUMP_KIND]
+        return S.ordered_dumps(self.t.radio_units)
 
     def assets(self, snapshot: S.Snapshot | None = None) -> DataFrame:
         return S.rows_of(self.t.asset_ledger, snapshot or self.assets_export)

@@ -73,7 +73,7 @@ def request_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which install items of movement requests the warehouse stock can serve, first come first served."""
     inp = RunInputs(spark, data_dir)
     return M.stock_allocation(M.install_lines(_scan(spark, data_dir)), inp.t.stock_ledger,
-                              [(s.name, s.date) for s in inp.snapshots["stock"]])
+                              [(s.name, s.date) for s in inp.stock_exports])
 
 
 SINK_COLUMNS = ["source_file", "sheet", "source_row", "col_a", "col_b", "col_c", "col_d", "col_e", "request_id"]

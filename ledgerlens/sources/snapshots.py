@@ -69,11 +69,6 @@ def iso_week_start(year: Column, week: Column) -> Column:
     return F.date_add(monday1, ((week - 1) * 7).cast("int"))
 
 
-def iso_week_end(year: Column, week: Column) -> Column:
-    """Sunday closing ISO week ``week`` of ``year``."""
-    return F.date_add(iso_week_start(year, week), 6)
-
-
 def export_names(df: DataFrame, kind: str, name_col: str = "source_file") -> DataFrame:
     """Distinct names of validly named exports of one kind, with their dates."""
     return (
@@ -103,6 +98,10 @@ class Snapshot:
     tag: str | None = None  # 'yyww' for dumps
 
 
+# Largest number of snapshot files listed on the driver; a new one comes monthly or weekly.
+MAX_SNAPSHOTS = 100_000
+
+
 def _bounded_names(df: DataFrame) -> list:
     # One row per snapshot file: bounded by the number of files, and checked.
     rows = df.limit(MAX_SNAPSHOTS + 1).collect()
@@ -123,65 +122,6 @@ def ordered_dumps(units: DataFrame) -> list[Snapshot]:
     return [Snapshot(r.dump_file, None, r.week_tag) for r in rows]
 
 
-def latest_export(df: DataFrame, kind: str) -> Snapshot:
-    """The export of a kind with the greatest date in its name; equal dates go to the smaller name."""
-    rows = (
-        export_names(df, kind)
-        .orderBy(F.col("export_date").desc(), F.col("source_file").asc())
-        .limit(1)
-        .collect()
-    )
-    if not rows:
-        raise NoSnapshotError(f"no validly named {kind} export")
-    return Snapshot(rows[0].source_file, rows[0].export_date)
-
-
-def latest_dump(units: DataFrame) -> Snapshot:
-    """The tagged dump with the greatest (year, week)."""
-    rows = dump_names(units).orderBy(F.col("year").desc(), F.col("week").desc()).limit(1).collect()
-    if not rows:
-        raise NoSnapshotError("no dump named hwinv_Wyyww.zip")
-    return Snapshot(rows[0].dump_file, None, rows[0].week_tag)
-
-
-MAX_SNAPSHOTS = 100_000
-
-
-def all_snapshots(assets: DataFrame, stock: DataFrame, transport: DataFrame,
-                  units: DataFrame) -> dict[str, list[Snapshot]]:
-    """Every valid export and dump name, per kind, in snapshot order, from one small job.
-
-    Only the name columns are scanned; names are reduced to distinct values on
-    each partition before anything is shuffled. The result (one row per file
-    name) is bounded by the number of snapshot files and checked.
-    """
-    parts = [df.select(F.lit(kind).alias("kind"), F.col("source_file").alias("name"))
-             for kind, df in (("assets", assets), ("stock", stock), ("transport", transport))]
-    parts.append(units.select(F.lit(DUMP_KIND).alias("kind"), F.col("dump_file").alias("name")))
-    names = parts[0]
-    for p in parts[1:]:
-        names = names.unionByName(p)
-    date = F.lit(None).cast("date")
-    for kind in EXPORT_KINDS:
-        date = F.when(F.col("kind") == kind, export_date("name", kind)).otherwise(date)
-    tag = F.when(F.col("kind") == DUMP_KIND, week_tag("name"))
-    rows = (names.distinct().select("kind", "name", date.alias("d"), tag.alias("t"))
-            .where(F.col("d").isNotNull() | F.col("t").isNotNull()).limit(MAX_SNAPSHOTS + 1).collect())
-    if len(rows) > MAX_SNAPSHOTS:
-        raise ValueError(f"more than {MAX_SNAPSHOTS} snapshot files")
-    out: dict[str, list[Snapshot]] = {k: [] for k in (*EXPORT_KINDS, DUMP_KIND)}
-    for r in rows:
-        out[r.kind].append(Snapshot(r.name, r.d, r.t))
-    for kind, snaps in out.items():
-        if kind == DUMP_KIND:
-            snaps.sort(key=lambda s: (int(s.tag[:2]), int(s.tag[2:])))
-        else:
-            # date order; on equal dates the smaller name sorts last, so it counts as the newest
-            snaps.sort(key=lambda s: s.name, reverse=True)
-            snaps.sort(key=lambda s: s.date)
-    return out
-
-
 def rows_of(df: DataFrame, snapshot: Snapshot, name_col: str = "source_file") -> DataFrame:
     """Rows of one snapshot; the equality on a literal reaches the Parquet scan."""
     return df.where(F.col(name_col) == F.lit(snapshot.name))

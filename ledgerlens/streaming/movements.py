@@ -50,6 +50,7 @@ def new_requests(deliveries: DataFrame) -> DataFrame:
 
 def _write_batch(store_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         scan = M.movement_verdicts(batch.withColumn("deliveries", F.lit(1))).persist()
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         write_partitions(scan.select("request_id", "received_at", "sent_at", "item_count",
@@ -66,13 +67,13 @@ def _write_batch(store_dir: str):
     return write
 
 
-def run(spark: SparkSession, source_dir: str, store_dir: str, glob: str = "*.parquet",
+def run(spark: SparkSession, source: str, store_dir: str,
         max_files_per_trigger: int | None = None) -> None:
-    """Process every delivery file present in ``source_dir`` (resuming from the checkpoint), then stop."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", glob)
+    """Process every delivery file of ``source``, a folder or a path pattern (resuming from the checkpoint), then stop."""
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (new_requests(reader.parquet(source_dir)).writeStream
+    q = (new_requests(reader.parquet(source)).writeStream
          .foreachBatch(_write_batch(store_dir))
          .option("checkpointLocation", f"{store_dir}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -105,13 +105,13 @@ def _upsert(store_dir: str):
     return upsert
 
 
-def run(spark: SparkSession, source_dir: str, store_dir: str, glob: str = "*.parquet",
+def run(spark: SparkSession, source: str, store_dir: str,
         max_files_per_trigger: int | None = None) -> None:
-    """Process every dump file present in ``source_dir`` (resuming from the checkpoint), then stop."""
-    reader = spark.readStream.schema(SCHEMAS["radio_units"]).option("pathGlobFilter", glob)
+    """Process every dump file of ``source``, a folder or a path pattern (resuming from the checkpoint), then stop."""
+    reader = spark.readStream.schema(SCHEMAS["radio_units"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (latest_per_serial(sightings(reader.parquet(source_dir))).writeStream
+    q = (latest_per_serial(sightings(reader.parquet(source))).writeStream
          .outputMode("update").foreachBatch(_upsert(store_dir))
          .option("checkpointLocation", f"{store_dir}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -7,7 +7,9 @@ import pytest
 
 from ledgerlens.functions.text import is_main_record
 from ledgerlens.operators import balances, history, movements, rules
-from ledgerlens.plans import files, reconciliation
+from ledgerlens.plans import files, reconciliation, streams
+from ledgerlens.plans import history as plans_history
+from ledgerlens.sources import tables
 from ledgerlens.sources.snapshots import Snapshot
 
 
@@ -26,12 +28,48 @@ from ledgerlens.sources.snapshots import Snapshot
     ('{"a": 1}', "bad_item"),
     ('{"items": [{"id": 1, "type": "montage"}]}', "bad_item"),
     ('{"items": [{"id": 1, "type": "montage", "data": {}}]}', None),
+    ('{"items": 5, "items": []}', None),
 ])
 def test_request_bodies_are_judged_whole(spark, body, reason):
-    from pyspark.sql import functions as F
-
-    row = spark.createDataFrame([(body,)], "body string").select(movements.rejected_reason(F.col("body"))).first()
-    assert row[0] == reason
+    row = ("r", datetime.datetime(2025, 1, 1), datetime.datetime(2025, 1, 1), body)
+    requests = spark.createDataFrame([row], "request_id string, sent_at timestamp, received_at timestamp, body string")
+    assert movements.movement_scan(requests).first().rejected_reason == reason
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    # A made-up body that repeats a key.
+    body = '{"items": [{"id": 1, "type": "montage", "data": {"name": "a", "name": "b", "count": 2}}]}'
+    row = ("r", datetime.datetime(2025, 1, 1), datetime.datetime(2025, 1, 1), body)
+    requests = spark.createDataFrame([row], "request_id string, sent_at timestamp, received_at timestamp, body string")
+    line = movements.install_lines(movements.movement_scan(requests)).first()
+    assert (line.material_name, line.quantity) == ("b", "2")
+
+
+def test_location_history_grows_like_a_full_rebuild(spark, scratch):
+    sites = {"01": {"a": "S1", "b": "S1", "c": None}, "02": {"a": "S1", "b": "S2", "d": "S3"},
+             "03": {"a": "S4", "c": None, "d": "S3"}, "04": {"a": "S1", "d": "S3", "b": "S2"}}
+    names = tables.SCHEMAS["asset_ledger"].fieldNames()
+
+    def history_after(months, store):
+        folder = os.path.join(scratch, f"after-{months}")
+        rows = [tuple({"source_file": f"balance_FA_01.{m}.2025.xlsx", "asset_id": a, "sub_number": "0", "site": s}.get(c)
+                      for c in names) for m in list(sites)[:months] for a, s in sites[m].items()]
+        spark.createDataFrame(rows, tables.SCHEMAS["asset_ledger"]).write.mode("overwrite").parquet(
+            f"{folder}/asset_ledger.parquet")
+        return sorted(map(str, plans_history.asset_location_history(spark, folder, os.path.join(scratch, store)).collect()))
+
+    first = history_after(2, "grown")
+    assert history_after(4, "grown") == history_after(4, "rebuilt") != first
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch, parts):
+    source = os.path.join(data_root, "odd")
+    tables.read_table(spark, source, "movement_requests").repartition(parts).write.parquet(
+        f"{scratch}/movement_requests.parquet")
+    got = streams.movement_stream(spark, scratch, os.path.join(scratch, "a")).collect()
+    want = streams.movement_stream(spark, source, os.path.join(scratch, "b")).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want)) and want
 
 
 def test_rules_are_compiled_by_the_engine_that_runs_them(spark):
