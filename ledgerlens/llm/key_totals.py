@@ -21,8 +21,15 @@ SENT = "block int, bucket int, keys binary, counts binary, note binary"
 ANSWERED = "block int, bucket int, totals binary, note binary"
 BUCKET_BYTES = 8 << 20
 LEAST_BUCKETS = 64
-# The largest total; the bit above it marks the first of equal keys.
+# The largest total in 32 bits; the bit above it marks the first of equal keys.
 MOST = 2**31 - 1
+# For totals that must be whole, however large the corpus.
+WHOLE = 2**63 - 1
+
+
+def kind_of(most: int) -> type:
+    """The smallest kind of number that holds totals up to ``most``."""
+    return np.uint8 if most < 2**8 else np.uint32 if most < 2**32 else np.uint64
 
 
 def to_planes(values: np.ndarray) -> bytes:
@@ -65,8 +72,7 @@ class DistinctKeys:
 
     def rows(self, block: int, most: int) -> Iterator[tuple]:
         """One row per bucket; counts above ``most`` are sent as ``most``."""
-        kind = np.uint8 if most < 256 else np.uint32
-        counts = np.minimum(self.counts, most).astype(kind)
+        counts = np.minimum(self.counts, most).astype(kind_of(most))
         cuts = np.flatnonzero(np.diff(self.buckets)) + 1
         if len(self.keys):
             for a, b in zip([0, *cuts], [*cuts, len(self.keys)], strict=True):
@@ -97,7 +103,7 @@ def totals(sent: DataFrame, most: int, mark_first: bool = False) -> DataFrame:
 
     With ``mark_first``, one of the rows that sent a key gets the total plus MOST + 1.
     """
-    kind = np.uint8 if most < 256 else np.uint32
+    kind = kind_of(most)
 
     def add_up(table: pa.Table) -> pa.Table:
         parts = [np.cumsum(from_planes(x or b"", np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.key_totals import MOST, SENT, DistinctKeys, in_blocks, in_order, sent_table, totals
+from ledgerlens.llm.key_totals import SENT, WHOLE, DistinctKeys, in_blocks, in_order, sent_table, totals
 from ledgerlens.llm.text_hashing import FOLDED, mixed, span_hashes, text_bytes, word_spans
 from ledgerlens.session import ship_package
 
@@ -70,7 +70,7 @@ def score(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> Da
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         keys, _, _ = _ngrams(in_order(table), order)
-        return sent_table(list(all_keys(keys).rows(key[0].as_py(), MOST)))
+        return sent_table(list(all_keys(keys).rows(key[0].as_py(), WHOLE)))
 
     def add_scores(key: tuple, table: pa.Table, counts: pa.Table) -> pa.Table:
         table = in_order(table)
@@ -79,7 +79,7 @@ def score(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> Da
         words = np.bincount(owner, minlength=n_texts)
         sums, backed_off = np.zeros(n_texts), np.zeros(n_texts, np.int64)
         if n:
-            found = all_keys(keys).answers(counts, np.uint32)
+            found = all_keys(keys).answers(counts, np.uint64)
             cuts = np.cumsum([len(k) for k in keys])
             seen = [_elsewhere(k, owner[a], found[c - len(k):c]) for k, a, c in zip(keys, at, cuts, strict=True)]
             others = np.maximum(int(found[-1]) - words[owner], 1)
@@ -105,6 +105,6 @@ def score(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> Da
                         ["doc_id", "n_words", "log_score", "mean_log_score", "n_backed_off"])
 
     counted = totals(dealt.groupBy("block").applyInArrow(
-        count, SENT), MOST)
+        count, SENT), WHOLE)
     return dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         add_scores, f"doc_id {kind}, n_words bigint, log_score double, mean_log_score double, n_backed_off bigint")

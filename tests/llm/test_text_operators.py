@@ -11,8 +11,8 @@ import zlib
 import numpy as np
 import pytest
 
-from ledgerlens.llm import (chat_format, exact_copies, near_copies, ngram_scores, packing, quality_ranking, quality_rules,
-                            repeated_passages, site_lines, source_mixing)
+from ledgerlens.llm import (chat_format, exact_copies, key_totals, near_copies, ngram_scores, packing, quality_ranking,
+                            quality_rules, repeated_passages, site_lines, source_mixing)
 
 # 'text' clashes with nothing an operator adds; 'n', 'part' and 'keep' do.
 DOCS = "doc_id long, text string, lang string, source string, n int, part int, keep string"
@@ -87,6 +87,21 @@ def test_language_scores(docs, texts):
         assert got[i].n_words == len(w) and got[i].log_score == pytest.approx(expected, rel=1e-9)
 
 
+def test_language_scores_have_no_largest_count(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "MOST", 300, raising=False)
+    got = ngram_scores.score(spark.createDataFrame([(i, "a b") for i in range(400)], "doc_id long, text string"))
+    # "a" is 399 of the 798 words of the other documents, and "b" always follows it.
+    assert [r.log_score for r in got.collect()] == pytest.approx([math.log(0.5)] * 400)
+
+
+def test_whole_totals_pass_32_bits(spark):
+    keys = key_totals.DistinctKeys.of(np.array([7, 2**63], np.uint64), 64)
+    keys.counts = np.array([2**31, 3])
+    sent = key_totals.sent_table([row for block in range(3) for row in keys.rows(block, key_totals.WHOLE)])
+    answered = key_totals.totals(spark.createDataFrame(sent), key_totals.WHOLE).where("block = 1").toArrow()
+    assert keys.answers(answered, np.uint64).tolist() == [3 * 2**31, 9]
+
+
 def components(texts, size, percent):
     sets = []
     for t in texts:
