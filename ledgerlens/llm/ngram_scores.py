@@ -47,17 +47,17 @@ def _elsewhere(keys: np.ndarray, owner: np.ndarray, total: np.ndarray) -> np.nda
     return total.astype(np.int64) - own
 
 
-def score(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document: ``doc_id, n_words, log_score, mean_log_score, n_backed_off``.
 
     ``docs`` needs ``doc_id, text``; other columns are ignored. Words are runs
     without white space, A to Z in lower case. A word scores count(n-gram) /
-    count(its first n-1 words) for the longest n-gram that other documents
-    hold, times 0.4 for every step down; a word that no other document holds
-    counts as seen once. ``log_score`` sums the natural logarithms over the
-    whole text. Null texts and texts without words score 0 over 0 words, with
-    a null mean. Rows that repeat count as other documents. An empty table
-    gives no rows.
+    count(its first n-1 words) for the longest n-gram, up to ``order`` words,
+    that other documents hold, times 0.4 for every step down; a word that no
+    other document holds counts as seen once. ``log_score`` sums the natural
+    logarithms over the whole text. Null texts and texts without words score 0
+    over 0 words, with a null mean. Rows that repeat count as other documents.
+    An empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     dealt, n_buckets = in_blocks(docs, block_bytes)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import (chat_format, exact_copies, key_totals, near_copies, ngram_scores, packing, quality_ranking,
-                            quality_rules, repeated_passages, site_lines, source_mixing)
+                            quality_rules, queries, repeated_passages, site_lines, source_mixing)
 
 # 'text' clashes with nothing an operator adds; 'n', 'part' and 'keep' do.
 DOCS = "doc_id long, text string, lang string, source string, n int, part int, keep string"
@@ -94,6 +94,13 @@ def test_language_scores_have_no_largest_count(spark, monkeypatch):
     assert [r.log_score for r in got.collect()] == pytest.approx([math.log(0.5)] * 400)
 
 
+def test_language_scores_see_more_than_word_pairs(spark, scratch):
+    texts = ["a b c", "a b c", "x b y", "x b y", "a b y"]  # all pairs of the last are known, the three words are not
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.n_backed_off for r in queries.score_language(spark, scratch).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
+
+
 def test_whole_totals_pass_32_bits(spark):
     keys = key_totals.DistinctKeys.of(np.array([7, 2**63], np.uint64), 64)
     keys.counts = np.array([2**31, 3])
