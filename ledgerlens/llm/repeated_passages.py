@@ -1,4 +1,4 @@
-"""Removal of passages that stand more than once in the corpus, by sorting suffixes bucket by bucket.
+"""Removal of passages that stand more than once in the corpus, by counting hashes of 200-byte strings.
 
 A byte goes when some 200-byte string over it also starts at another place. A
 full suffix array would answer that, but its suffixes are many times the size
@@ -10,9 +10,10 @@ of the corpus. Four steps keep memory and shuffles small and the answer exact:
    corpus is left out.
 2. Ranks. The strings that name one sample start side by side. They are ranked
    together by all the bytes they span; equal ranks settle a long tie at once.
-3. Buckets. Only suffixes that no rank has settled, near the ends of repeated
-   passages, are sorted by their first 200 bytes, one bucket at a time. One
-   member of each settled tie joins them, as they may equal it.
+3. Buckets. Only 200-byte strings that no rank has settled, near the ends of
+   repeated passages, are hashed and their hashes counted, one range of hash
+   values at a time. One member of each settled tie joins them, as they may
+   equal it. No suffix is put in order: only equality matters here.
 4. Bytes under repeated strings are removed.
 
 Ranks only need to tell equal from different, so they are 64-bit hashes.
