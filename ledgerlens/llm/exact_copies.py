@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +80,27 @@ def _texts_of(docs: DataFrame, digests: DataFrame, digest_bits: int) -> DataFram
     return texts.join(digests.select(F.col("digest").alias("listed")), F.col("digest") == F.col("listed"), "left_semi")
 
 
-def colliding(docs: DataFrame, entries: DataFrame, digest_bits: int) -> DataFrame:
+def _earlier_texts(before: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``doc_id, digest, text, n`` per text of earlier runs whose digest comes in again, read from its file."""
+    spark = before.sparkSession
+    groups = before.join(incoming.select(F.col("digest").alias("again")), F.col("digest") == F.col("again"), "left_semi").groupBy(
+        "digest", "text_sha256").agg(F.max(F.struct("doc_id", "file")).alias("last"), F.count(F.lit(1)).alias("n")).select(
+        "digest", "text_sha256", "last.*", "n").checkpoint()
+    files = [unquote(r.file) for r in groups.select("file").distinct().collect()]
+    if not files:
+        return groups.select("doc_id", "digest", F.lit("").alias("text"), "n")
+    stored = spark.read.parquet(*files).select(folded(F.col("text")).alias("text")).withColumn(
+        "text_sha256", sha256_of(F.col("text")))
+    return groups.join(stored, "text_sha256").dropDuplicates(["text_sha256"]).select("doc_id", "digest", "text", "n")
+
+
+def colliding(texts: DataFrame) -> DataFrame:
     """Digests that were hit by a text with other bytes than the stored one.
 
     All texts of a digest are equal if the smallest is the largest. Tasks
     combine their copies first, so a large group of copies meets nowhere.
     """
-    return _texts_of(docs, entries.where("n > 1"), digest_bits).groupBy("digest").agg(
+    return texts.groupBy("digest").agg(
         F.min("text").alias("low"), F.max("text").alias("high")).where("low != high").select("digest")
 
 
@@ -99,25 +114,36 @@ def find_copies(docs: DataFrame, state: str | None = None, files_a_batch: int |
     the same id and text share one verdict and count in ``group_size``. An
     empty table gives no rows. ``state`` names a folder for the stream's state
     in storage shared by the cluster; by default each call starts a new one
-    below ``spark.checkpoint.dir``.
+    below ``spark.checkpoint.dir``. Over a named state, ``docs`` must come from
+    Parquet files that stay in place: later runs compare their texts with those.
     """
     spark = docs.sparkSession
-    work = os.path.join(shared_dir(spark), "exact-copies", uuid.uuid4().hex)
-    incoming = os.path.join(work, "digests")
+    run = uuid.uuid4().hex
+    work = state or os.path.join(shared_dir(spark), "exact-copies", run)
+    # All runs over a state share this folder, as a stream can only continue over the folder it began with.
+    digests = os.path.join(work, "digests")
     docs.select("doc_id", sha256_of(folded(F.col("text"))).alias("text_sha256"), F.input_file_name().alias("file")).select(
-        "*", F.substring("text_sha256", 1, digest_bits // 4).alias("digest")).write.parquet(incoming)
-    entries = remember(spark, incoming, state or os.path.join(work, "state"), files_a_batch)
-    found = spark.read.parquet(incoming).select("doc_id", "digest", "text_sha256").join(entries, "digest")
-    mixed = colliding(docs, entries, digest_bits).checkpoint()
+        "*", F.substring("text_sha256", 1, digest_bits // 4).alias("digest"), F.lit(run).alias("run")).write.mode(
+        "append").parquet(digests)
+    incoming = spark.read.parquet(digests).where(F.col("run") == run)
+    earlier = _earlier_texts(spark.read.parquet(digests).where(F.col("run") != run), incoming) if state else None
+    entries = remember(spark, digests, os.path.join(work, "state"), files_a_batch)
+
+    def texts(listed: DataFrame) -> DataFrame:
+        own = _texts_of(docs, listed, digest_bits).withColumn("n", F.lit(1).cast("bigint"))
+        return own if earlier is None else own.unionByName(earlier.join(listed.select("digest"), "digest", "left_semi"))
+
+    found = incoming.select("doc_id", "digest", "text_sha256").join(entries, "digest")
+    mixed = colliding(texts(entries.where("n > 1"))).checkpoint()
     if not mixed.isEmpty():
-        found = _regrouped(found, _texts_of(docs, mixed, digest_bits))
+        found = _regrouped(found, texts(mixed))
     return found.select("doc_id", "keep_id", F.col("n").alias("group_size"),
                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "keep_file")
 
 
 def _regrouped(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Group documents whose digest stands for several texts by their whole texts instead."""
-    groups = texts.groupBy("digest", "text").agg(F.max("doc_id").alias("own_keep"), F.count(F.lit(1)).alias("own_n"))
+    groups = texts.groupBy("digest", "text").agg(F.max("doc_id").alias("own_keep"), F.sum("n").alias("own_n"))
     own = groups.select(sha256_of(F.col("text")).alias("of_text"), "own_keep", "own_n")
     apart = F.col("of_text").isNotNull()
     return found.join(own, F.col("text_sha256") == F.col("of_text"), "left").select(

@@ -220,6 +220,20 @@ def test_exact_copies_continue_from_stored_state(spark, scratch):
     assert {r.digest: (r.keep_id, r.n) for r in state} == {"a": (3, 2), "b": (2, 1)}
 
 
+def test_exact_copies_compare_with_texts_of_earlier_runs(spark, scratch):
+    runs = [{i: f"text {i % 100}" for i in (*range(20), *range(120, 140))}, {i: f"text {i - 40}" for i in range(50, 90)},
+            {200: "text 5", 201: "new"}]
+    groups = collections.defaultdict(list)
+    for number, run in enumerate(runs):
+        path = f"{scratch}/docs {number}"
+        spark.createDataFrame(list(run.items()), "doc_id long, text string").write.parquet(path)
+        for i, t in run.items():
+            groups[t].append(i)
+        got = exact_copies.find_copies(spark.read.parquet(path), state=f"{scratch}/state", digest_bits=4).collect()
+        assert {r.doc_id: (r.keep_id, r.group_size) for r in got} == {
+            i: (max(groups[t]), len(groups[t])) for i, t in run.items()}
+
+
 def test_ranking_on_held_out_labels(spark, sf01):
     read = lambda t: spark.read.parquet(f"{sf01}/{t}.parquet")
     rows = quality_ranking.classify(read("documents"), read("labels")).join(read("labels"), "doc_id").where(
