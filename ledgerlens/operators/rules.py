@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,52 +75,38 @@ def _collect_bounded(df: DataFrame, what: str) -> list:
     return rows
 
 
-def _regex_ok(spark: SparkSession, p: str) -> bool:
-    """Whether the engine that will run the pattern, Java's, compiles it."""
-    try:
-        spark.sparkContext._jvm.java.util.regex.Pattern.compile(CASE_INSENSITIVE + p)
-    except IllegalArgumentException:
-        return False
-    return True
+def _blank(pattern: str) -> Column:
+    return F.coalesce(F.col(pattern), F.lit("")).rlike(r"(?U)\A[\s\x1c-\x1f]*\z")
 
 
-def _blank(p: str | None) -> bool:
-    return p is None or p.strip() == ""
+def _compiles(pattern: str) -> Column:
+    """Whether the engine that will run the pattern, Java's, compiles it."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"),
+                         F.concat(F.lit(CASE_INSENSITIVE), F.col(pattern))).isNotNull()
 
 
-def validated_rows(rule_rows: DataFrame) -> list[tuple]:
-    """Collect a rule list (bounded) and mark each entry accepted or rejected with the first reason.
+def validate_rules(*rule_rows: DataFrame) -> DataFrame:
+    """Mark each entry of one or more rule lists of any length accepted or rejected with the first reason.
 
     Reasons, in order: ``blank_pattern`` (a pattern is null or white space),
     ``invalid_regex`` (a pattern does not compile), ``duplicate_name`` (an
-    earlier entry of the same family carries the same name). Rows are
-    (family, entry_no, rule_name, observed_pattern, ledger_pattern, accepted,
-    reason) in family and entry order.
+    earlier entry of the same family carries the same name).
     """
-    rows = sorted(_collect_bounded(rule_rows, "rule list"), key=lambda r: (r.family, r.entry_no))
-    out = []
-    seen: set[tuple[str, str]] = set()
-    for r in rows:
-        pats = (r.observed_pattern, r.ledger_pattern)
-        if any(_blank(p) for p in pats):
-            reason = "blank_pattern"
-        elif not all(_regex_ok(rule_rows.sparkSession, p) for p in pats):
-            reason = "invalid_regex"
-        elif (r.family, r.rule_name) in seen:
-            reason = "duplicate_name"
-        else:
-            reason = None
-        seen.add((r.family, r.rule_name))
-        out.append((r.family, r.entry_no, r.rule_name, r.observed_pattern, r.ledger_pattern, reason is None, reason))
-    return out
-
-
-def validate_rules(spark: SparkSession, *rule_rows: DataFrame) -> DataFrame:
-    """Validation of one or more rule lists as a DataFrame (see :func:`validated_rows`)."""
-    rows = rule_rows[0]
-    for r in rule_rows[1:]:
-        rows = rows.unionByName(r)
-    return spark.createDataFrame(validated_rows(rows), VALIDATION_SCHEMA)
+    patterns = ("observed_pattern", "ledger_pattern")
+    rows = reduce(DataFrame.unionByName, rule_rows)
+    tested = rows.select("*", (_blank(patterns[0]) | _blank(patterns[1])).alias("_blank"),
+                         (_compiles(patterns[0]) & _compiles(patterns[1])).alias("_compiles"))
+    same_name = Window.partitionBy("family", "rule_name").orderBy("entry_no", *patterns)
+    reason = F.when(F.col("_blank"), "blank_pattern").when(~F.col("_compiles"), "invalid_regex").when(
+        F.col("_nth") > 1, "duplicate_name")
+    return tested.withColumn("_nth", F.row_number().over(same_name)).withColumn("reason", reason).withColumn(
+        "accepted", F.col("reason").isNull()).select(*VALIDATION_SCHEMA.fieldNames()).to(VALIDATION_SCHEMA)
+
+
+def validated_rows(rule_rows: DataFrame) -> list[tuple]:
+    """The rows of :func:`validate_rules`, collected (bounded), in family and entry order."""
+    rows = _collect_bounded(validate_rules(rule_rows), "rule list")
+    return [tuple(r) for r in sorted(rows, key=lambda r: (r.family, r.entry_no))]
 
 
 def accepted_from_rows(rows: list[tuple], family: str) -> list[Rule]:

@@ -17,6 +17,7 @@ from ledgerlens.operators import rules as R
 from ledgerlens.plans.context import RunInputs
 from ledgerlens.plans.storage import default_store, store as store_table, write_partitions
 from ledgerlens.sources import snapshots as S
+from ledgerlens.sources.tables import Tables
 
 
 def _radio(inp: RunInputs, assets: S.Snapshot | None = None, dump: S.Snapshot | None = None) -> C.Reconciliation:
@@ -49,7 +50,8 @@ def reconcile_generated_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rule lists, each entry accepted or rejected with a reason."""
-    return RunInputs(spark, data_dir).validation
+    t = Tables(spark, data_dir)
+    return R.validate_rules(R.radio_rule_rows(t.hw_catalog), R.transport_rule_rows(t.match_rules))
 
 
 def rule_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,12 @@ def test_stock_movements_keep_units_without_asset_number(spark):
                                   "asset_id string, source_file string, source_row long, origin string, destination string")
     out = balances.stock_movements(units, moves).collect()
     assert sorted((r.batch, r.source_row or 0) for r in out) == [("1", 6), ("2", 0)]
+
+
+def test_rule_lists_of_any_length_are_validated(spark, monkeypatch):
+    monkeypatch.setattr(rules, "MAX_RULES", 3)
+    patterns = ["AB", " \u00a0", "(", "AB", None, "[А-Я]+", "AB"]
+    catalog = spark.createDataFrame(list(enumerate(patterns)), "entry_no long, pattern string")
+    got = {r.entry_no: r.reason for r in rules.validate_rules(rules.radio_rule_rows(catalog)).collect()}
+    assert got == {0: None, 1: "blank_pattern", 2: "invalid_regex", 3: "duplicate_name", 4: "blank_pattern", 5: None,
+                   6: "duplicate_name"}
