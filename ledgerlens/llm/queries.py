@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import (exact_copies, near_copies, ngram_scores, packing, quality_ranking, quality_rules,
-                            repeated_passages, site_lines, source_mixing)
+from ledgerlens.llm import (collocations, exact_copies, near_copies, ngram_scores, packing, personal_data, quality_ranking,
+                            quality_rules, repeated_passages, site_lines, source_mixing)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,3 +55,13 @@ def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page: its text without the lines that its site repeats."""
     return site_lines.drop_site_lines(_read(spark, data_dir, "pages"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its e-mail addresses, IP addresses, card and phone numbers, and further identifiers found by context."""
+    return personal_data.find_personal_data(_read(spark, data_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words stand together most strongly."""
+    return collocations.collocations(_read(spark, data_dir, "documents"))
