@@ -32,7 +32,7 @@ from ledgerlens.session import ship_package
 LONGEST = 4
 # Documents are dealt to shards by hash, so shards are about equal in size. A power of two up to 8: it fits in a key.
 SHARDS = 4
-RUN_BYTES = 16 << 20
+RUN_BYTES = 4 << 20
 _SHARD_MASK = np.uint64(7)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ENDS_PIECE = np.zeros(256, bool)
