@@ -37,6 +37,13 @@ def asset_sites(assets: DataFrame, index: DataFrame) -> DataFrame:
     return main.groupBy("asset_id", "ordinal", "snap_date").agg(F.min(site_key("site")).alias("site"))
 
 
+def location_digests(assets: DataFrame) -> dict[str, str]:
+    """Per export a digest of the rows that say where an asset is, whatever their order. One row comes per export."""
+    row = F.xxhash64("asset_id", "sub_number", "site").cast("decimal(38,0)")
+    return {r.source_file: f"{r.n}:{r.total}" for r in assets.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row).alias("total")).collect()}
+
+
 def ledger_snapshot_diff(sites: DataFrame, index: DataFrame) -> DataFrame:
     """Assets added, removed or moved between consecutive exports (export_date of the later one).
 

@@ -76,23 +76,20 @@ def fuzzy_name_match(unit_types: DataFrame, entries: Sequence[str], max_distance
 
 
 def discrepancy_anomaly(per_site: DataFrame, threshold: float = 3.0, min_history: int = 3) -> DataFrame:
-    """Sites whose latest book-versus-observed gap is unusual against their own history.
+    """Sites whose book-versus-observed gap in the newest export is unusual against their own history.
 
-    ``per_site`` has (site, export_date, gap). For each site the latest
-    export's gap is compared with the mean and standard deviation of its
+    ``per_site`` has (site, export_date, gap). Only sites with a row for the
+    newest export date are judged. The gap there is compared with the mean and standard deviation of its
     earlier exports; it is flagged when the z-score exceeds ``threshold``, or
     when a site with a constant history changes. Sites with fewer than
     ``min_history`` earlier exports are reported but never flagged.
     """
-    w = Window.partitionBy("site").orderBy("export_date")
     hist = Window.partitionBy("site").orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1)
-    latest = Window.partitionBy("site")
     x = per_site.select(
         "site", "export_date", "gap",
         F.avg("gap").over(hist).alias("baseline_mean"), F.stddev_samp("gap").over(hist).alias("baseline_std"),
-        F.count("gap").over(hist).alias("history"), F.row_number().over(w).alias("_n"),
-        F.count(F.lit(1)).over(latest).alias("_total"))
-    x = x.where(F.col("_n") == F.col("_total"))
+        F.count("gap").over(hist).alias("history"))
+    x = x.where(F.col("export_date") == per_site.agg(F.max("export_date")).scalar())
     z = F.when(F.col("baseline_std") > 0, (F.col("gap") - F.col("baseline_mean")) / F.col("baseline_std"))
     flagged = (F.col("history") >= min_history) & F.coalesce(
         F.abs(z) > threshold, (F.col("baseline_std") == 0) & (F.col("gap") != F.col("baseline_mean")), F.lit(False))

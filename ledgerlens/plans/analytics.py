@@ -70,17 +70,20 @@ def name_label_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     The model is trained on the labelled names of all valid exports and stored
     under ``model_dir`` in a folder named after the newest export and a digest
     of the catalog; a stored model for both is reused instead of trained again.
+    A stored model counts once its ``done`` mark is written.
     """
     inp = RunInputs(spark, data_dir)
     names = ML.labelled_names(_all_names(inp), inp.accepted_catalog_entries)
     catalog = hashlib.sha256("\n".join(inp.accepted_catalog_entries).encode()).hexdigest()[:16]
     base = model_dir or default_store(spark, "name_label_model", data_dir)
     path = os.path.join(base, f"export={inp.assets_export.date}", f"catalog={catalog}", f"model={ML.MODEL_VERSION}")
-    if exists(spark, os.path.join(path, "metadata"), fmt="text"):
-        model = PipelineModel.load(path)
+    done = os.path.join(path, "done")
+    if exists(spark, done):
+        model = PipelineModel.load(os.path.join(path, "pipeline"))
     else:
         model = ML.train(names)
-        model.write().save(path)
+        model.write().overwrite().save(os.path.join(path, "pipeline"))
+        spark.range(1).write.mode("overwrite").parquet(done)
     return ML.predict(model, names.where(F.col("label").isNull()))
 
 
@@ -98,11 +101,12 @@ def discrepancy_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-region sites whose latest radio gap is unusual against their own history.
 
     Every valid ledger export is paired with the newest dump whose ISO week
-    ends on or before it; per site, the gap is the sum of discrepancies over
-    all radio rules.
+    ends on or before it; per site, the gap is the sum of absolute
+    discrepancies over all radio rules, so that surplus and missing units of
+    different types do not cancel.
     """
     res = radio_per_export(RunInputs(spark, data_dir))
     if res is None:
         raise ValueError("no ledger export has an earlier dump")
-    per_site = res.groupBy("export_date", "site").agg(F.sum("discrepancy").alias("gap"))
+    per_site = res.groupBy("export_date", "site").agg(F.sum(F.abs("discrepancy")).alias("gap"))
     return Q.discrepancy_anomaly(per_site)

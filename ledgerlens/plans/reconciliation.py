@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import reconcile as C
 from ledgerlens.operators import rules as R
 from ledgerlens.plans.context import RunInputs
-from ledgerlens.plans.storage import default_store, store as store_table, write_partitions
+from ledgerlens.plans.storage import default_store, store as store_table, store_merged, write_partitions
 from ledgerlens.sources import snapshots as S
 from ledgerlens.sources.tables import Tables
 
@@ -121,7 +121,7 @@ def replace_rule_results(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def store_rule_results(result: DataFrame, path: str) -> DataFrame:
     """Replace the stored rows of every rule present in ``result``; other rules keep theirs."""
-    return store_table(result, path, ["rule_name"])
+    return store_merged(result, path, ["rule_name"])
 
 
 def export_dump_pairs(inp: RunInputs) -> list[tuple[S.Snapshot, S.Snapshot]]:

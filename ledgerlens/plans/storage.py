@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class StorageNotConfigured(RuntimeError):
@@ -32,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Part of every stored table's path; a change to what plans store raises it, so that old rows are not read again.
-STORE_VERSION = "v3"
+STORE_VERSION = "v4"
 
 
 def default_store(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -49,20 +51,28 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
     adaptive execution still splits a partition value that holds a large
     share of the rows over several tasks.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
-     .format(fmt).save(path))
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def store(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> DataFrame:
-    """Write with :func:`write_partitions`, then read the whole stored table back with the same column types.
+def store(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """Write with :func:`write_partitions`, then read back exactly the rows of ``df``.
+
+    Partitions that ``df`` has no rows for keep those of earlier runs. Each
+    run's rows carry its key, so such old rows are never returned.
+    """
+    run = uuid.uuid4().hex
+    return store_merged(df.withColumn("_run", F.lit(run)), path, partition_cols).where(F.col("_run") == run).select(*df.columns)
+
+
+def store_merged(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """Write with :func:`write_partitions`, then read the whole table back, partitions of earlier runs included.
 
     Reading back with the written schema keeps partition values such as
     '2526' or '8' as text instead of letting Spark guess numbers.
     """
-    write_partitions(df, path, partition_cols, fmt)
-    return read_stored(df.sparkSession, path, df.schema, fmt).select(*df.columns)
+    write_partitions(df, path, partition_cols)
+    return read_stored(df.sparkSession, path, df.schema).select(*df.columns)
 
 
 def read_stored(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
