@@ -43,11 +43,13 @@ def _variant(body: Column) -> Column:
     """The body as a variant, or null unless all of it is one JSON value.
 
     The parser ignores text after the first value. Inside an array with a
-    marker behind it, such text breaks the array or adds elements.
+    marker behind it, such text breaks the array or adds elements. The marker
+    is the body's own digest, which no body can contain.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"~end~"]')))
+    marker = F.sha2(body, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]')))
     whole = (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (
-        F.try_variant_get(wrapped, "$[1]", "string") == "~end~")
+        F.try_variant_get(wrapped, "$[1]", "string") == marker)
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -23,6 +23,8 @@ from ledgerlens.functions.text import CASE_INSENSITIVE
 
 # Rules tested in one projection; more rules are split into several projections.
 CHUNK = 200
+# Characters in a piece under which a literal text is filed.
+PIECE = 3
 # Largest rule list collected to the driver.
 MAX_RULES = 100_000
 
@@ -117,26 +119,37 @@ def accepted_from_rows(rows: list[tuple], family: str) -> list[Rule]:
     return sorted(out, key=lambda r: r.entry_no)
 
 
+def _pieces(text: Column, sizes: Sequence[int]) -> Column:
+    """The distinct substrings of the given sizes."""
+    def cut(n: int) -> Column:
+        every = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, F.lit(n)))
+        return F.when(F.length(text) >= n, every).otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.concat(F.array().cast("array<string>"), *[cut(n) for n in sizes]))
+
+
 def containing(texts: DataFrame, text_col: str, parts: DataFrame, part_col: str) -> DataFrame:
     """Join each row of ``texts`` with every row of ``parts`` whose text it contains, ignoring case.
 
-    Texts are cut into substrings of the lengths that occur among the parts,
-    so this is an equality join: neither list passes through the driver, and
-    the work does not grow with texts times parts. Each pair comes once. Nulls
-    match nothing; every text contains the empty one.
+    Every part is filed under its rarest piece of three characters (a shorter
+    part under itself). A text is tested only against the parts filed under a
+    piece that it holds, so the work grows with the length of the texts, not
+    with that of the parts or the number of pairs. Each distinct text is
+    matched once. Each pair comes once. Nulls match nothing; every text
+    contains the empty one.
     """
     sought = parts.withColumn("_part", F.upper(part_col)).where("_part is not null")
-    lengths = sorted(r[0] for r in sought.select(F.length("_part")).distinct().collect())  # at most the longest part
-    text = F.upper(text_col)
-
-    def cut(n: int) -> Column:
-        """Every substring of n characters."""
-        every = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, F.lit(n)))
-        return F.when(F.length(text) >= n, every).otherwise(F.array().cast("array<string>"))
-
-    cuts = [cut(n) for n in lengths]
-    pieces = F.array_distinct(F.concat(*cuts)) if cuts else F.array().cast("array<string>")
-    return texts.withColumn("_part", F.explode(pieces)).join(sought, "_part").drop("_part")
+    size = F.least(F.length("_part"), F.lit(PIECE))
+    sizes = sorted(r[0] for r in sought.select(size).distinct().collect())  # at most PIECE + 1 values
+    names = texts.select(F.upper(text_col).alias("_name")).where("_name is not null").distinct()
+    held = names.select("_name", F.explode(_pieces(F.col("_name"), sizes)).alias("_piece"))
+    often = held.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    own = F.when(F.length("_part") > PIECE, _pieces(F.col("_part"), [PIECE])).otherwise(F.array("_part"))
+    # A part with a piece that no text holds can still be filed under another; the test below decides.
+    filed = sought.select("_part").distinct().select("_part", F.explode(own).alias("_piece")).join(often, "_piece").groupBy(
+        "_part").agg(F.min(F.struct("_n", "_piece"))["_piece"].alias("_piece"))
+    pairs = held.join(filed, "_piece").where(F.col("_name").contains(F.col("_part"))).select("_name", "_part")
+    return texts.withColumn("_name", F.upper(text_col)).join(pairs, "_name").join(sought, "_part").drop("_name", "_part")
 
 
 def _hits(name: Column, patterns: Sequence[tuple[int, str]]) -> Column:
