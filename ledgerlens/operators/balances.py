@@ -16,6 +16,7 @@ from ledgerlens.functions.text import (
     STOCK_MARKER, contains_ci, is_main_record, regex_search, site_key, typed_quantity, unit_count,
 )
 from ledgerlens.operators.rules import containing
+from ledgerlens.operators.skew import spread_left_join
 
 ASSET_COLUMNS = ["asset_id", "asset_name", "batch", "site"]
 RETURN_COLUMNS = ["asset_id", "asset_name", "site", "destination", "storage_code", "quantity",
@@ -158,19 +159,6 @@ def rejected_stock_lines(lines: DataFrame) -> DataFrame:
         F.col("quantity").alias("quantity_text"), reason.alias("reason"))
 
 
-def left_join_skew_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join written as inner join plus anti join.
-
-    An inner join lets adaptive execution split a skewed key on either side,
-    which a left outer join cannot do for its right side; the anti join adds
-    back the unmatched left rows. Both joins read the same shuffles of the
-    inputs, which Spark reuses.
-    """
-    matched = left.join(right, list(keys), "inner")
-    unmatched = left.join(right, list(keys), "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
-
-
 def expand_units(lines: DataFrame, n_col: str = "_units") -> DataFrame:
     """One row per unit: a line of n units gives rows unit_no 1..n (n > 0 only).
 
@@ -185,24 +173,31 @@ def expand_units(lines: DataFrame, n_col: str = "_units") -> DataFrame:
     return step1.select("*", F.explode(F.sequence(first, last)).alias("unit_no")).drop("_chunk")
 
 
-def stock_units(lines: DataFrame, assets: DataFrame) -> DataFrame:
-    """Valid stock lines paired with the same location's main assets of the same batch, then one row per unit.
+def paired_stock(lines: DataFrame, assets: DataFrame) -> DataFrame:
+    """Valid stock lines paired with the same location's main assets of the same batch, as lines of ``_units`` units.
 
-    Each unit pairs with every main record whose batch equals the line's batch
-    and whose site equals the line's warehouse (n x m rows); null batches never
-    pair; unpaired units keep one row. Pairing happens before expansion, so the
-    shuffle carries lines, not units. Null text is then filled with the stock
-    marker.
+    Each line pairs with every main record whose batch equals its batch and
+    whose site equals its warehouse; null batches never pair; unpaired lines
+    stay. Null text is then filled with the stock marker. A batch with a large
+    share of all stock or assets is spread over several tasks.
     """
     main = (assets.where(is_main_record("sub_number") & F.col("batch").isNotNull())
             .select(F.col("batch"), F.col("site").alias("warehouse"), "asset_id", "asset_name"))
-    valid = lines.where(F.col("_units") > 0)
-    paired = left_join_skew_safe(valid, main, ["batch", "warehouse"])
-    units = expand_units(paired).select(
-        "project_element", "material_name", "warehouse", "batch", F.col("unit_no").cast("bigint"),
-        F.lit(1).cast("bigint").alias("quantity"), "asset_id", "asset_name")
-    return units.na.fill(STOCK_MARKER, subset=["project_element", "material_name", "warehouse", "batch",
-                                               "asset_id", "asset_name"])
+    paired = spread_left_join(lines.where(F.col("_units") > 0), main, ["batch", "warehouse"])
+    texts = ["project_element", "material_name", "warehouse", "batch", "asset_id", "asset_name"]
+    return paired.select(*texts, "_units").na.fill(STOCK_MARKER, subset=texts)
+
+
+def as_units(lines: DataFrame) -> DataFrame:
+    """One row per unit of paired stock lines, with the columns that other tables added to the lines at the end."""
+    more = [c for c in lines.columns if c not in (*STOCK_UNIT_COLUMNS, "_units")]
+    return expand_units(lines).withColumn("quantity", F.lit(1).cast("bigint")).select(
+        *[F.col(c).cast("bigint") if c == "unit_no" else c for c in STOCK_UNIT_COLUMNS], *more)
+
+
+def stock_units(lines: DataFrame, assets: DataFrame) -> DataFrame:
+    """Valid stock lines paired with assets (see :func:`paired_stock`), then one row per unit."""
+    return as_units(paired_stock(lines, assets))
 
 
 def warehouse_stock_summary(stock: DataFrame) -> DataFrame:
@@ -225,13 +220,18 @@ def stock_movements(units: DataFrame, removals: DataFrame) -> DataFrame:
     return joined.unionByName(units.where(~numbered).select(*STOCK_UNIT_COLUMNS), allowMissingColumns=True)
 
 
-def stock_installs(units: DataFrame, installs: DataFrame) -> DataFrame:
-    """Stock units with every install line of the same material name; units without one keep one row."""
+def stock_installs(stock: DataFrame, installs: DataFrame) -> DataFrame:
+    """Stock rows with every install line of the same material name; rows without one stay.
+
+    ``stock`` may hold paired lines, to be expanded into units afterwards, so
+    that lines and not units are joined. A common material is spread over
+    several tasks.
+    """
     lines = installs.where(F.col("material_name").isNotNull()).select(
-        F.col("material_name").alias("_material"), "source_file", "source_row", F.col("site").alias("install_site"),
+        "material_name", "source_file", "source_row", F.col("site").alias("install_site"),
         F.col("quantity").alias("installed_quantity"))
-    j = units.join(lines, units.material_name == F.col("_material"), "left")
-    return j.select(*STOCK_UNIT_COLUMNS, "source_file", "source_row", "install_site", "installed_quantity")
+    return spread_left_join(stock, lines, ["material_name"]).select(
+        *stock.columns, "source_file", "source_row", "install_site", "installed_quantity")
 
 
 def installs_vs_stock(installs: DataFrame, stock: DataFrame) -> DataFrame:
