@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import CONDITION_NEW, contains_ci
+from ledgerlens.operators.ordering import global_ordinal
 
 # Sheet names of a field report, and the first four bytes of a workbook (a ZIP file).
 INSTALL_SHEET = "монтаж"
@@ -133,3 +134,15 @@ def nest_report_rows(files: DataFrame, installs: DataFrame, removals: DataFrame)
                     F.coalesce("installs", empty).alias("installs"),
                     F.coalesce("removals", empty).alias("removals"),
                     F.when(F.col("status") != "ok", F.col("status")).alias("error"))
+
+
+def select_reports(files: DataFrame, installs: DataFrame, removals: DataFrame, start: int, stop: int | None) -> DataFrame:
+    """The reports at positions ``start`` up to but without ``stop`` of the listing by file name, as nested records.
+
+    Positions count every listed file from 0; no ``stop`` means to the end.
+    Lines are read for the chosen files only.
+    """
+    listed = global_ordinal(files, ["source_file"], "position").where(F.col("position") >= start)
+    chosen = listed if stop is None else listed.where(F.col("position") < stop)
+    return chosen.select("position", "source_file").join(nest_report_rows(chosen, installs, removals), "source_file").select(
+        "position", "source_file", "installs", "removals", "error")

@@ -122,7 +122,7 @@ def stock_movements(spark: SparkSession, data_dir: str, store_dir: str | None =
 def stock_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock unit beside the install lines of the same material name."""
     inp = RunInputs(spark, data_dir)
-    return B.stock_installs(_units(inp), _installs(inp))
+    return B.as_units(B.stock_installs(B.paired_stock(B.stock_lines(inp.stock()), inp.assets()), _installs(inp)))
 
 
 def installs_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +174,9 @@ def nest_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested record per report file with its two sheets' lines in row order."""
     t = RunInputs(spark, data_dir).t
     return P.nest_report_rows(t.report_files, t.report_installs, t.report_removals)
+
+
+def select_reports(spark: SparkSession, data_dir: str, start: int = 1, stop: int | None = 2) -> DataFrame:
+    """The field reports in one slice of the report folder's listing, each with the lines of its two sheets."""
+    t = RunInputs(spark, data_dir).t
+    return P.select_reports(t.report_files, t.report_installs, t.report_removals, start, stop)

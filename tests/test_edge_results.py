@@ -19,6 +19,7 @@ from ledgerlens.sources.snapshots import Snapshot
     ("0 abc", "malformed"),
     ('{"items": []}, 1', "malformed"),
     ('{"items": [', "malformed"),
+    ('{"items": []},"~end~"]', "malformed"),
     ("", "empty"),
     ("null", "empty"),
     ("{}", "empty"),

@@ -225,3 +225,63 @@ def test_a_removed_rule_leaves_no_old_results(spark, scratch):
     assert reconciliation.reconciliation_run(spark, scratch).count() == len(RADIO + CHASSIS)
     write_table(spark, scratch, "hw_catalog", TABLES["hw_catalog"][1:2])
     assert {r.family for r in reconciliation.reconciliation_run(spark, scratch).collect()} == {"transport"}
+
+
+@pytest.fixture
+def changing(spark, scratch):
+    """A copy of the data folder whose tables a test may replace."""
+    for name, rows in TABLES.items():
+        write_table(spark, scratch, name, rows)
+    return scratch
+
+
+def test_requests_that_changed_leave_no_old_lines(spark, changing):
+    assert {r.request_id: r.install_lines for r in movements.record_movements(spark, changing).collect()} == {"r1": 2, "r2": 0}
+    write_table(spark, changing, "movement_requests", [dict(request_id="r1", sent_at=at(1), received_at=at(2), body="damaged")])
+    got = movements.record_movements(spark, changing).collect()
+    assert [(r.request_id, r.install_lines, r.removal_lines) for r in got] == [("r1", 0, 0)]
+
+
+def test_a_catalog_that_matches_nothing_leaves_no_old_counts(spark, changing):
+    jobs = (reconciliation.ledger_equipment_counts, reconciliation.staged_table)
+    assert all(job(spark, changing).count() for job in jobs)
+    observed = reconciliation.observed_equipment_counts(spark, changing).count()
+    write_table(spark, changing, "hw_catalog", [dict(entry_no=1, pattern="NOWHERE")])
+    assert [job(spark, changing).count() for job in jobs] == [0, 0]
+    rows = reconciliation.observed_equipment_counts(spark, changing).collect()
+    assert len(rows) == observed and all(r.equipment is None for r in rows)
+
+
+def test_staged_counts_of_every_export(spark, changing):
+    assert as_bag(reconciliation.staged_table(spark, changing).collect()) == as_bag([
+        (JANUARY, "NS1", "RRU1", 1), (JANUARY, "NS1", "BBU5", 1), (FEBRUARY, "NS1", "RRU1", 2), (FEBRUARY, "NS3", "BBU5", 1)])
+    gone = [r for r in TABLES["asset_ledger"] if r["source_file"] != OLD]
+    write_table(spark, changing, "asset_ledger", gone)
+    assert {r.export_date for r in reconciliation.staged_table(spark, changing).collect()} == {FEBRUARY}
+
+
+def test_an_export_corrected_under_its_name_changes_the_history(spark, changing):
+    site = lambda: {r.site for r in history.asset_location_history(spark, changing).collect() if r.asset_id == "A5"}
+    assert site() == {"NS1"}
+    write_table(spark, changing, "asset_ledger", [r | {"site": "NS8"} if r["asset_id"] == "A5" else r for r in TABLES["asset_ledger"]])
+    assert site() == {"NS8"}
+
+
+def test_one_site_one_warehouse_and_one_name_pattern(spark, folder):
+    assert [r.asset_id for r in balances.site_assets(spark, folder, site="NS3").collect()] == ["A2"]
+    assert {r.asset_id for r in balances.site_assets(spark, folder, name_pattern="rru").collect()} == {"A1", "A4", None}
+    assert balances.stock_units(spark, folder, warehouse="WH2").count() == 0
+    assert as_bag(balances.stock_units(spark, folder, name_pattern="моду").collect()) == as_bag(UNITS[:2])
+
+
+def test_stock_lines_meet_installs_before_they_are_expanded(spark, folder):
+    got = [(r.material_name, r.unit_no, r.source_row, r.install_site) for r in balances.stock_installs(spark, folder).collect()]
+    assert as_bag(got) == as_bag([("Модуль", n, row, site) for n in (1, 2) for row, site in ((9, "NS1"), (10, ""))] + [
+        ("Кабель", 1, None, None)])
+
+
+@pytest.mark.parametrize("start, stop, positions", [(1, 2, [1]), (0, None, [0, 1, 2, 3]), (3, 9, [3]), (2, 2, []), (7, None, [])])
+def test_a_slice_of_the_report_listing(spark, folder, start, stop, positions):
+    nested = EXPECTED[balances.nest_report_rows]
+    got = balances.select_reports(spark, folder, start, stop).collect()
+    assert as_bag(got) == as_bag([(i, *nested[i]) for i in positions])
