@@ -82,11 +82,13 @@ def reconcile(ledger: DataFrame, observed: DataFrame, rules: Sequence[Rule],
 def reconcile_literals(ledger: DataFrame, observed: DataFrame, texts: DataFrame) -> DataFrame:
     """Like :func:`reconcile`, with one rule per row of ``texts`` (rule_name), matched as literal text.
 
-    There can be as many rules as the data has distinct texts.
+    There can be as many rules as the data has distinct texts. Each distinct
+    name of either side is matched once; the matches are checkpointed.
     """
     lgroups, ogroups = _named_groups(ledger, observed, [])
-    return _compare(containing(lgroups, "name", texts, "rule_name"), containing(ogroups, "name", texts, "rule_name"),
-                    [], "rule_name", few_rules=False).result
+    names = lgroups.select("name").unionByName(ogroups.select("name")).distinct().checkpoint()
+    matches = containing(names, "name", texts, "rule_name").checkpoint()
+    return _compare(lgroups.join(matches, "name"), ogroups.join(matches, "name"), [], "rule_name", few_rules=False).result
 
 
 def _named_groups(ledger: DataFrame, observed: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
