@@ -4,37 +4,78 @@ N-grams are counted in tables partitioned by hash. Every document's n-grams
 meet their corpus counts there, and the scores are summed per document. A
 document's own n-grams are subtracted first: otherwise each of them would be
 known, and nothing would ever back off.
+
+An n-gram can stand in another document only if its shorter parts do. So the
+pairs that several documents share are found first, and longer n-grams are
+counted only where they are made of such pairs.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerlens.llm import key_filter
 from ledgerlens.llm.key_totals import SENT, WHOLE, DistinctKeys, in_blocks, in_order, sent_table, totals
-from ledgerlens.llm.text_hashing import FOLDED, mixed, span_hashes, text_bytes, word_spans
+from ledgerlens.llm.text_hashing import FOLDED, mixed, runs_of_texts, span_hashes, text_bytes, word_spans
+from ledgerlens.plans.storage import shared_dir
 from ledgerlens.session import ship_package
 
 BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
 
 
-def _ngrams(table: pa.Table, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Keys of the 1-grams to ``order``-grams that end at each word, where they exist, and the text of each word."""
+def _ngrams(table: pa.Table, order: int, shared: dict[int, Broadcast]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Keys of the 1-grams to ``order``-grams, the words they end at, and the text of each word.
+
+    Left out are n-grams that no other document can hold: those that the filter of shared ones for their length
+    does not pass, or of which a shorter part was left out.
+    """
     data, offsets = text_bytes(table["text"])
     starts, ends, owner = word_spans(data, offsets)
     words = span_hashes(FOLDED[data], starts, ends)
-    keys, at, run = [words], [np.arange(len(words))], words
+    keys, at, run, open_to = [words], [np.arange(len(words))], words, np.ones(len(words), bool)
     for n in range(2, order + 1):
         # run: hashes of the (n-1)-grams that begin at each word; extend each by the word after it.
         run = mixed(run[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[n - 1:] + np.uint64(n))
-        whole = np.flatnonzero(owner[:len(run)] == owner[n - 1:])
+        open_to = open_to[:-1] & open_to[1:] & (owner[:len(run)] == owner[n - 1:])
+        if n in shared:
+            begins = np.flatnonzero(open_to)
+            open_to[begins[~key_filter.holds(shared[n], run[begins])]] = False
+        whole = np.flatnonzero(open_to)
         keys.append(run[whole])
         at.append(whole + n - 1)
     return keys, at, owner
 
 
+def _shared(docs: DataFrame, size: int, shorter: dict[int, Broadcast]) -> Broadcast:
+    """A filter of the n-grams of one length that stand in two documents or more."""
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, offsets = text_bytes(batch["text"])
+            for i, j in runs_of_texts(offsets):
+                keys, at, owner = _ngrams(pa.table([batch["text"][i:j]], ["text"]), size, shorter)
+                order = np.lexsort((owner[at[-1]], keys[-1]))
+                key, text = keys[-1][order], owner[at[-1]][order]
+                first = np.flatnonzero(np.diff(key, prepend=key[:1] + np.uint64(1)))
+                # Equal keys stand together, in order of text: two texts hold a key if its first and last differ.
+                last = np.append(first[1:], len(key)) - 1
+                yield pa.record_batch([pa.array(key[first].view(np.int64)), pa.array(
+                    np.where(text[first] == text[last], 1, 2).astype(np.int32))], ["key", "texts"])
+
+    found = docs.mapInArrow(seen, "key bigint, texts int").groupBy("key").agg(F.sum("texts").alias("texts"))
+    path = os.path.join(shared_dir(docs.sparkSession), "shared-ngrams", uuid.uuid4().hex)
+    found.where("texts > 1").select("key").write.parquet(path)
+    return key_filter.build(docs.sparkSession.read.parquet(path))
+
+
 def _elsewhere(keys: np.ndarray, owner: np.ndarray, total: np.ndarray) -> np.ndarray:
     """Corpus counts without the document's own occurrences."""
     order = np.lexsort((keys, owner))
@@ -64,17 +105,20 @@ def score(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> Da
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Its total is the number of words in the corpus.
     every_word = np.array([1], np.uint64)
+    shared: dict[int, Broadcast] = {}
+    for size in range(2, order):
+        shared[size] = _shared(docs.select("text"), size, shared.copy())
 
     def all_keys(keys: list[np.ndarray]) -> DistinctKeys:
         return DistinctKeys.of(np.concatenate([*keys, np.repeat(every_word, len(keys[0]))]), n_buckets)
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        keys, _, _ = _ngrams(in_order(table), order)
+        keys, _, _ = _ngrams(in_order(table), order, shared)
         return sent_table(list(all_keys(keys).rows(key[0].as_py(), WHOLE)))
 
     def add_scores(key: tuple, table: pa.Table, counts: pa.Table) -> pa.Table:
         table = in_order(table)
-        keys, at, owner = _ngrams(table, order)
+        keys, at, owner = _ngrams(table, order, shared)
         n_texts, n = len(table), len(keys[0])
         words = np.bincount(owner, minlength=n_texts)
         sums, backed_off = np.zeros(n_texts), np.zeros(n_texts, np.int64)
@@ -85,7 +129,7 @@ def score(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> Da
             others = np.maximum(int(found[-1]) - words[owner], 1)
             value = np.maximum(seen[0], 1) / others
             longest = np.ones(n, np.int64)
-            before = seen[0]
+            before, place = seen[0], np.arange(n) - np.searchsorted(owner, owner)
             for size in range(2, order + 1):
                 here, has = at[size - 1], np.zeros(n, np.int64)
                 has[here] = seen[size - 1]
@@ -93,12 +137,12 @@ def score(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> Da
                 history = np.concatenate([[1], before[:-1]])
                 known = np.zeros(n, bool)
                 known[here] = has[here] > 0
-                lower = np.where(np.isin(np.arange(n), here, assume_unique=True), BACKOFF * value, value)
+                lower = np.where(place >= size - 1, BACKOFF * value, value)
                 value = np.where(known, has / np.maximum(history, 1), lower)
                 longest[known] = size
                 before = has
             sums = np.bincount(owner, np.log(value), n_texts)
-            possible = np.minimum(np.arange(n) - np.searchsorted(owner, owner) + 1, order)
+            possible = np.minimum(place + 1, order)
             backed_off = np.bincount(owner, longest < possible, n_texts).astype(np.int64)
         mean = pa.array(sums / np.maximum(words, 1), mask=words == 0)
         return pa.table([table["doc_id"], pa.array(words.astype(np.int64)), pa.array(sums), mean, pa.array(backed_off)],

@@ -67,18 +67,19 @@ def test_repeated_passages(docs, texts):
             len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest())
 
 
-def test_language_scores(docs, texts):
-    got = {r.doc_id: r for r in ngram_scores.score(docs, order=3, block_bytes=1 << 14).collect()}
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_scores(docs, texts, order):
+    got = {r.doc_id: r for r in ngram_scores.score(docs, order=order, block_bytes=1 << 14).collect()}
     words = [WORD.findall(fold(t)) for t in texts]
     grams = lambda w, n: collections.Counter(tuple(w[i:i + n]) for i in range(len(w) - n + 1))
-    corpus = [sum((grams(w, n) for w in words), collections.Counter()) for n in (1, 2, 3)]
+    corpus = [sum((grams(w, n) for w in words), collections.Counter()) for n in (1, 2, 3, 4)]
     total = len([x for w in words for x in w])
     for i, w in enumerate(words):
-        own = [grams(w, n) for n in (1, 2, 3)]
+        own = [grams(w, n) for n in (1, 2, 3, 4)]
         elsewhere = lambda g: corpus[len(g) - 1][g] - own[len(g) - 1][g]
         expected = 0.0
         for k in range(len(w)):
-            n, factor = min(3, k + 1), 1.0
+            n, factor = min(order, k + 1), 1.0
             while n > 1 and elsewhere(tuple(w[k - n + 1:k + 1])) == 0:
                 n, factor = n - 1, factor * 0.4
             gram = tuple(w[k - n + 1:k + 1])
@@ -87,8 +88,7 @@ def test_language_scores(docs, texts):
         assert got[i].n_words == len(w) and got[i].log_score == pytest.approx(expected, rel=1e-9)
 
 
-def test_language_scores_have_no_largest_count(spark, monkeypatch):
-    monkeypatch.setattr(ngram_scores, "MOST", 300, raising=False)
+def test_language_scores_count_beyond_one_byte(spark):
     got = ngram_scores.score(spark.createDataFrame([(i, "a b") for i in range(400)], "doc_id long, text string"))
     # "a" is 399 of the 798 words of the other documents, and "b" always follows it.
     assert [r.log_score for r in got.collect()] == pytest.approx([math.log(0.5)] * 400)
