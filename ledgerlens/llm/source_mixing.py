@@ -5,7 +5,9 @@ the golden ratio, in the cumulative shares of the sources, so every stretch of
 the sequence holds each source near its share. The slots of a source are
 ranked, and slot rank r takes the r-th block of equal size from that source's
 shuffled documents laid end to end; after the last document the source starts
-again.
+again. Slots come near a target but rarely hit it, so each source gives or
+takes the last few slots and cuts the last of them: what it gives is its target
+to the word, however small it is.
 
 No step gathers a source in one task: ranks and running sizes are taken within
 small ranges and shifted by the totals of earlier ranges.
@@ -92,7 +94,7 @@ def schedule(targets: DataFrame, block: int) -> DataFrame:
 def shuffled_pieces(sizes: DataFrame, seed: int, parts: int, block: int) -> DataFrame:
     """Lay each source's documents end to end in a seeded random order and cut the line into equal blocks.
 
-    One row per document and block: ``row, source, block, n_words``.
+    One row per document and block: ``row, source, block, low, high``, the words it covers on the source's line.
     """
     mixed = F.xxhash64(F.lit(seed), "doc_id", "size")
     spread = sizes.select("row", "source", "size", mixed.alias("h")).withColumn("part", F.pmod("h", F.lit(parts)))
@@ -103,8 +105,27 @@ def shuffled_pieces(sizes: DataFrame, seed: int, parts: int, block: int) -> Data
             "before")).alias("start"))
     end = F.col("start") + F.col("size")
     cut = laid.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
-    words = F.least(end, (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    return cut.select("row", "source", "block", words.alias("n_words"))
+    return cut.select("row", "source", "block", F.greatest("start", F.col("block") * block).alias("low"),
+                      F.least(end, (F.col("block") + 1) * block).alias("high"))
+
+
+def to_target(slots: DataFrame, targets: DataFrame, block: int) -> DataFrame:
+    """The blocks that each source gives, ``of, at, upto``: those of its slots, evened out to its target.
+
+    A source's n-th slot takes its n-th block. Slots beyond the target are dropped, missing ones are added, and
+    only the words before ``upto`` on the source's line count.
+    """
+    blocks, size = F.ceil(F.col("source_size") / block), F.col("source_size")
+    words = F.round("target").cast("bigint")
+    turn = F.floor((words - 1) / size)  # how often the source has started again when its last word is taken
+    ends = targets.where(words > 0).select(F.col("source").alias("of"), blocks.alias("blocks"), (words - turn * size).alias("rest"), (
+        turn * blocks + F.floor((words - 1 - turn * size) / block)).alias("last"))
+    given = slots.groupBy(F.col("source").alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    missing = ends.join(given, F.col("of").eqNullSafe(F.col("s")), "left").withColumn("n", F.coalesce("n", F.lit(0))).where(
+        F.col("n") <= F.col("last")).select("of", "blocks", "rest", "last", F.explode(F.sequence("n", "last")).alias("rank"))
+    there = slots.join(ends, F.col("source").eqNullSafe(F.col("of"))).where(F.col("rank") <= F.col("last"))
+    every = there.select(*missing.columns).unionByName(missing).withColumn("at", F.col("rank") % F.col("blocks"))
+    return every.select("of", "at", F.when(F.col("rank") == F.col("last"), F.col("rest")).otherwise((F.col("at") + 1) * block).alias("upto"))
 
 
 def mix(docs: DataFrame, block: int = 128, seed: int = 17) -> DataFrame:
@@ -120,13 +141,9 @@ def mix(docs: DataFrame, block: int = 128, seed: int = 17) -> DataFrame:
     sizes = sized(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     targets = source_targets(sizes).checkpoint()
     pieces = shuffled_pieces(sizes, seed, max(1, sizes.count() // 2_000), block)
-    blocks = F.ceil(F.col("source_size") / block)
-    slots = schedule(targets, block).join(targets.select(F.col("source").alias("of"), blocks.alias("blocks")),
-                                          F.col("source").eqNullSafe(F.col("of")))
-    slots = slots.where(F.col("rank") < MAX_REPEATS * F.col("blocks")).select(
-        F.col("source").alias("of"), (F.col("rank") % F.col("blocks")).alias("at"))
-    used = slots.join(pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
-    taken = used.groupBy(F.col("row").alias("of_row")).agg(F.sum("n_words").alias("taken"))
+    used = to_target(schedule(targets, block), targets, block).join(
+        pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at"))).where("low < upto")
+    taken = used.groupBy(F.col("row").alias("of_row")).agg(F.sum(F.least("high", "upto") - F.col("low")).alias("taken"))
     each = targets.select(F.col("source").alias("of"), "source_size", "target")
     return sizes.join(each, F.col("source").eqNullSafe(F.col("of"))).join(
         taken, F.col("row") == F.col("of_row"), "left").select(
@@ -137,10 +154,12 @@ def mixed_documents(docs: DataFrame, block: int = 128, seed: int = 17) -> DataFr
     """The documents of the mix with their columns unchanged, each repeated as often as the mix takes it.
 
     Documents stay whole here: a part taken counts as once more when it is at
-    least half of the document.
+    least half of the document. Rows with the same id are repeated alike, as often as the most taken of them. Null
+    texts are never taken. An empty table gives no rows.
     """
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     plan = mix(docs, block, seed).select(F.col("doc_id").alias("of_doc"), times.alias("times")).where(
         "times > 0").groupBy("of_doc").agg(F.max("times").alias("times"))
-    out = docs.join(plan, docs.doc_id.eqNullSafe(plan.of_doc))
-    return out.withColumn("of_doc", F.explode(F.sequence(F.lit(1), "times"))).select(*[docs[c] for c in docs.columns])
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
+    return whole.join(plan, F.col("doc_id").eqNullSafe(F.col("of_doc"))).select(
+        F.explode(F.array_repeat("doc", F.col("times"))).alias("doc")).select("doc.*")

@@ -187,11 +187,20 @@ def test_mixing_comes_near_its_targets(docs):
     assert sum(x[0].target for x in by.values()) == pytest.approx(total)
     for x in by.values():
         assert x[0].source_size == sum(r["size"] for r in x)
-        assert sum(r.taken for r in x) == pytest.approx(x[0].target, abs=80)
+        assert sum(r.taken for r in x) == pytest.approx(x[0].target, abs=1)
     again = source_mixing.mix(docs.repartition(5), block=16).collect()
     assert {r.doc_id: r.taken for r in again} == {r.doc_id: r.taken for r in rows}
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(1, "w " * 10, "a", 1), (2, "w " * 3, "b", 1), (3, "w " * 300, "c", 1), (4, "w " * 700, "c", 1), (5, None, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times int")
+    got = {r.doc_id: (r.taken, r.target) for r in source_mixing.mix(docs).collect()}
+    assert got[1] == (30, 30.0) and got[2] == (9, 9.0) and got[3][0] + got[4][0] == got[3][1] == 974 and got[5] == (0, 0.0)
+    mixed = source_mixing.mixed_documents(docs.withColumn("of_doc", docs.times))
+    assert sorted(r.doc_id for r in mixed.where("doc_id < 3").collect()) == [1, 1, 1, 2, 2, 2]
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1), ("c", 1000), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in source_mixing.source_targets(sizes).collect()}
