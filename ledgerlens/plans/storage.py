@@ -89,3 +89,18 @@ def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     except AnalysisException:
         return False
     return True
+
+
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write one stage of a longer job as Parquet, free the disk its shuffles took, and read it back."""
+    spark = df.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
