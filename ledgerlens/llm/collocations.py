@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import key_filter
 from ledgerlens.llm.text_hashing import FOLDED, mixed, runs_of_texts, span_hashes, text_bytes
-from ledgerlens.plans.storage import shared_dir
+from ledgerlens.plans.storage import shared_dir, write_stage
 from ledgerlens.session import ship_package
 
 LONGEST = 4
 # Documents are dealt to shards by hash, so shards are about equal in size. A power of two up to 8: it fits in a key.
 SHARDS = 4
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 _SHARD_MASK = np.uint64(7)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ENDS_PIECE = np.zeros(256, bool)
@@ -54,7 +54,7 @@ class Run:
         cuts = cuts[inside[cuts - 1]]
         starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
         text = np.searchsorted(offsets, starts, "right") - 1
-        piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int64)[starts] + text
+        piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[starts] + text
         self.follows = piece[1:] == piece[:-1]
         spelled = np.zeros(len(starts) + 1, np.int64)
         np.cumsum(ends - starts, out=spelled[1:])
@@ -76,16 +76,16 @@ def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _lang_keys(langs: pa.Array) -> np.ndarray:
     data, offsets = _binary(langs)
-    return span_hashes(data, offsets[:-1], offsets[1:], seed=1)
+    return span_hashes(data, offsets[:-1], offsets[1:]) * _ODD
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Run, pa.Array]]:
     for batch in batches:
         langs = batch["lang"].dictionary_encode()
-        data, offsets = text_bytes(batch["text"])
-        for i, j in runs_of_texts(offsets, RUN_BYTES):
-            at = offsets[i:j + 1]
-            yield Run(data[at[0]:at[-1]], at - at[0], langs.indices.to_numpy()[i:j], batch["shard"].to_numpy()[i:j]), langs.dictionary
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+        for i, j in runs_of_texts(np.concatenate([[0], np.cumsum(sizes)]), RUN_BYTES):
+            data, offsets = text_bytes(batch["text"][i:j])  # the rest of the batch is not copied
+            yield Run(data, offsets, langs.indices.to_numpy()[i:j], batch["shard"].to_numpy()[i:j]), langs.dictionary
 
 
 def _phrase_keys(run: Run, words: np.ndarray, filters: dict[int, Broadcast], longest: int = LONGEST) -> Iterator[tuple]:
@@ -169,9 +169,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30) -> tuple[DataFrame, Dat
     dealt = docs.select("text", lang.alias("lang"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int").alias("shard"))
 
     def kept(name: str, table: DataFrame) -> DataFrame:
-        path = os.path.join(folder, name)
-        table.write.parquet(path)
-        return spark.read.parquet(path)
+        return write_stage(table, os.path.join(folder, name))
 
     words = kept("words", dealt.mapInArrow(_count_words, "lang string, phrase binary, n bigint").groupBy(
         "lang", "phrase").agg(F.sum("n").alias("n")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import key_filter
 from ledgerlens.llm.key_totals import SENT, WHOLE, DistinctKeys, in_blocks, in_order, sent_table, totals
 from ledgerlens.llm.text_hashing import FOLDED, mixed, runs_of_texts, span_hashes, text_bytes, word_spans
-from ledgerlens.plans.storage import shared_dir
+from ledgerlens.plans.storage import shared_dir, write_stage
 from ledgerlens.session import ship_package
 
 BACKOFF = 0.4
@@ -72,8 +72,7 @@ def _shared(docs: DataFrame, size: int, shorter: dict[int, Broadcast]) -> Broadc
 
     found = docs.mapInArrow(seen, "key bigint, texts int").groupBy("key").agg(F.sum("texts").alias("texts"))
     path = os.path.join(shared_dir(docs.sparkSession), "shared-ngrams", uuid.uuid4().hex)
-    found.where("texts > 1").select("key").write.parquet(path)
-    return key_filter.build(docs.sparkSession.read.parquet(path))
+    return key_filter.build(write_stage(found.where("texts > 1").select("key"), path))
 
 
 def _elsewhere(keys: np.ndarray, owner: np.ndarray, total: np.ndarray) -> np.ndarray:
