@@ -91,16 +91,19 @@ def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Write one stage of a longer job as Parquet, free the disk its shuffles took, and read it back."""
+def write_stage(df: DataFrame, path: str, batch_bytes: int = 4 << 20) -> DataFrame:
+    """Write one stage of a longer job as Parquet and read it back.
+
+    Python steps of the stage get batches of about ``batch_bytes``, so that long texts do not add up in memory.
+    """
     spark = df.sparkSession
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, str(batch_bytes))
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        spark.conf.set(BATCH_BYTES, before)
     return spark.read.parquet(path)
