@@ -86,6 +86,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Run, pa.Array]]:
         for i, j in runs_of_texts(np.concatenate([[0], np.cumsum(sizes)]), RUN_BYTES):
             data, offsets = text_bytes(batch["text"][i:j])  # the rest of the batch is not copied
             yield Run(data, offsets, langs.indices.to_numpy()[i:j], batch["shard"].to_numpy()[i:j]), langs.dictionary
+        pa.default_memory_pool().release_unused()
 
 
 def _phrase_keys(run: Run, words: np.ndarray, filters: dict[int, Broadcast], longest: int = LONGEST) -> Iterator[tuple]:
