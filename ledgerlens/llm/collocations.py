@@ -174,8 +174,9 @@ def frequent_phrases(docs: DataFrame, support: int = 30) -> tuple[DataFrame, Dat
 
     words = kept("words", dealt.mapInArrow(_count_words, "lang string, phrase binary, n bigint").groupBy(
         "lang", "phrase").agg(F.sum("n").alias("n")))
-    filters = {1: key_filter.build(words.where(F.col("n") >= support).select("lang", "phrase").mapInArrow(
-        _word_keys, "key bigint"))}
+    # Written first: two Python steps in one stage would leave twice as many Python workers in memory for later stages.
+    filters = {1: key_filter.build(kept("frequent-words", words.where(F.col("n") >= support).select(
+        "lang", "phrase").mapInArrow(_word_keys, "key bigint")))}
     for name, sizes in (("pairs", range(2, 3)), ("longer", range(3, LONGEST + 1))):
         found = key_filter.build(kept(name, _mine(dealt, sizes, filters, support)))
         filters |= dict.fromkeys(sizes, found)
