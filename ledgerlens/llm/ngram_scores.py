@@ -23,16 +23,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import key_filter
-from ledgerlens.llm.key_totals import SENT, WHOLE, DistinctKeys, in_blocks, in_order, sent_table, totals
+from ledgerlens.llm.key_totals import (
+    BUCKET_BYTES,
+    SENT,
+    WHOLE,
+    DistinctKeys,
+    from_planes,
+    in_blocks,
+    in_order,
+    sent_table,
+    totals,
+)
 from ledgerlens.llm.text_hashing import FOLDED, mixed, runs_of_texts, span_hashes, text_bytes, word_spans
 from ledgerlens.plans.storage import shared_dir, write_stage
 from ledgerlens.session import ship_package
 
 BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
+# The part of a key that is looked up, as a mask, and the filter of such parts.
+Filter = tuple[np.uint64, Broadcast]
 
 
-def _ngrams(table: pa.Table, order: int, shared: dict[int, Broadcast]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+def _ngrams(table: pa.Table, order: int, shared: dict[int, Filter]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Keys of the 1-grams to ``order``-grams, the words they end at, and the text of each word.
 
     Left out are n-grams that no other document can hold: those that the filter of shared ones for their length
@@ -47,32 +59,46 @@ def _ngrams(table: pa.Table, order: int, shared: dict[int, Broadcast]) -> tuple[
         run = mixed(run[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[n - 1:] + np.uint64(n))
         open_to = open_to[:-1] & open_to[1:] & (owner[:len(run)] == owner[n - 1:])
         if n in shared:
+            first, held = shared[n]
             begins = np.flatnonzero(open_to)
-            open_to[begins[~key_filter.holds(shared[n], run[begins])]] = False
+            open_to[begins[~key_filter.holds(held, run[begins] & first)]] = False
         whole = np.flatnonzero(open_to)
         keys.append(run[whole])
         at.append(whole + n - 1)
     return keys, at, owner
 
 
-def _shared(docs: DataFrame, size: int, shorter: dict[int, Broadcast]) -> Broadcast:
-    """A filter of the n-grams of one length that stand in two documents or more."""
+def _shared(docs: DataFrame, size: int, shorter: dict[int, Filter], n_buckets: int) -> Filter:
+    """A filter of the n-grams of one length that stand in two documents or more.
+
+    Only the first bytes of a key are sent, two bits more than the corpus has bytes. So few n-grams of one document
+    share them with another n-gram, and those that do are only counted without need.
+    """
+    n_bytes = min(8, -(-(4 * n_buckets * BUCKET_BYTES - 1).bit_length() // 8))
+    first = np.uint64(2**64 - 2 ** (64 - 8 * n_bytes))
+
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, offsets = text_bytes(batch["text"])
             for i, j in runs_of_texts(offsets):
                 keys, at, owner = _ngrams(pa.table([batch["text"][i:j]], ["text"]), size, shorter)
-                order = np.lexsort((owner[at[-1]], keys[-1]))
-                key, text = keys[-1][order], owner[at[-1]][order]
-                first = np.flatnonzero(np.diff(key, prepend=key[:1] + np.uint64(1)))
-                # Equal keys stand together, in order of text: two texts hold a key if its first and last differ.
-                last = np.append(first[1:], len(key)) - 1
-                yield pa.record_batch([pa.array(key[first].view(np.int64)), pa.array(
-                    np.where(text[first] == text[last], 1, 2).astype(np.int32))], ["key", "texts"])
-
-    found = docs.mapInArrow(seen, "key bigint, texts int").groupBy("key").agg(F.sum("texts").alias("texts"))
+                key, text = keys[-1] & first, owner[at[-1]]
+                order = np.lexsort((text, key))
+                key, text = key[order], text[order]
+                again = (key[1:] == key[:-1]) & (text[1:] == text[:-1])
+                once_a_text = DistinctKeys.of(np.concatenate([key[:1], key[1:][~again]]), n_buckets)
+                yield from sent_table(list(once_a_text.rows(0, 2))).to_batches()
+
+    def in_several(table: pa.Table) -> pa.Table:
+        key = np.concatenate([np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()])
+        texts = np.concatenate([from_planes(x, np.uint8) for x in table["counts"].to_pylist()])
+        ranked = np.sort(key)
+        found = np.unique(np.concatenate([key[texts > 1], ranked[1:][ranked[1:] == ranked[:-1]]]))
+        return pa.table([pa.array(found.view(np.int64))], ["key"])
+
+    found = docs.mapInArrow(seen, SENT).groupBy("bucket").applyInArrow(in_several, "key bigint")
     path = os.path.join(shared_dir(docs.sparkSession), "shared-ngrams", uuid.uuid4().hex)
-    return key_filter.build(write_stage(found.where("texts > 1").select("key"), path))
+    return first, key_filter.build(write_stage(found, path))
 
 
 def _elsewhere(keys: np.ndarray, owner: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -104,9 +130,9 @@ def score(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> Da
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Its total is the number of words in the corpus.
     every_word = np.array([1], np.uint64)
-    shared: dict[int, Broadcast] = {}
+    shared: dict[int, Filter] = {}
     for size in range(2, order):
-        shared[size] = _shared(docs.select("text"), size, shared.copy())
+        shared[size] = _shared(docs.select("text"), size, shared.copy(), n_buckets)
 
     def all_keys(keys: list[np.ndarray]) -> DistinctKeys:
         return DistinctKeys.of(np.concatenate([*keys, np.repeat(every_word, len(keys[0]))]), n_buckets)
