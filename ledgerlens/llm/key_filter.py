@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 MOST_BITS = 28
 LEAST_BITS = 16
 _CHUNK_BITS = 16
+# Keys that a task gathers before it sends their places, packed by chunk.
+KEYS_AT_ONCE = 1 << 20
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -30,18 +32,32 @@ def build(keys: DataFrame) -> Broadcast:
     keys = keys.toDF("key")
     bits = min(MOST_BITS, max(LEAST_BITS, (16 * keys.count()).bit_length()))
 
+    def packed(keys: np.ndarray) -> pa.RecordBatch:
+        """The places of these keys, one row per chunk."""
+        places = np.unique(np.concatenate(_places(keys, bits)))
+        chunk, first = np.unique(places >> _CHUNK_BITS, return_index=True)
+        within = np.split((places & (1 << _CHUNK_BITS) - 1).astype(np.uint16), first[1:])
+        return pa.record_batch([pa.array(chunk.astype(np.int32)), pa.array([x.tobytes() for x in within[:len(chunk)]], pa.binary())],
+                               ["chunk", "places"])
+
     def mark(batches):
+        waiting, n = [], 0
         for batch in batches:
-            places = np.concatenate(_places(batch["key"].to_numpy(zero_copy_only=False).view(np.uint64), bits))
-            yield pa.record_batch([pa.array((places >> _CHUNK_BITS).astype(np.int32)),
-                                   pa.array((places & (1 << _CHUNK_BITS) - 1).astype(np.int32))], ["chunk", "place"])
+            waiting.append(batch["key"].to_numpy(zero_copy_only=False).view(np.uint64))
+            n += len(batch)
+            if n >= KEYS_AT_ONCE:
+                yield packed(np.concatenate(waiting))
+                waiting, n = [], 0
+        if n:
+            yield packed(np.concatenate(waiting))
 
     def pack(table: pa.Table) -> pa.Table:
         marks = np.zeros(1 << _CHUNK_BITS, np.uint8)
-        marks[table["place"].to_numpy()] = 1
+        for places in table["places"].to_pylist():
+            marks[np.frombuffer(places, np.uint16)] = 1
         return pa.table([table["chunk"][:1], pa.array([np.packbits(marks, bitorder="little").tobytes()])], ["chunk", "marks"])
 
-    chunks = keys.mapInArrow(mark, "chunk int, place int").groupBy("chunk").applyInArrow(pack, "chunk int, marks binary")
+    chunks = keys.mapInArrow(mark, "chunk int, places binary").groupBy("chunk").applyInArrow(pack, "chunk int, marks binary")
     held = np.zeros((1 << bits - _CHUNK_BITS, 1 << _CHUNK_BITS - 3), np.uint8)
     for row in chunks.toLocalIterator():
         held[row.chunk] = np.frombuffer(row.marks, np.uint8)

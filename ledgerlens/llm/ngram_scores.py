@@ -39,7 +39,7 @@ from ledgerlens.plans.storage import shared_dir, write_stage
 from ledgerlens.session import ship_package
 
 BACKOFF = 0.4
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 # The part of a key that is looked up, as a mask, and the filter of such parts.
 Filter = tuple[np.uint64, Broadcast]
 
