@@ -18,7 +18,7 @@ MOST_BITS = 28
 LEAST_BITS = 16
 _CHUNK_BITS = 16
 # Keys that a task gathers before it sends their places, packed by chunk.
-KEYS_AT_ONCE = 1 << 20
+KEYS_AT_ONCE = 1 << 18
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
