@@ -1,13 +1,13 @@
 """Keep each radio unit's most recent observed site as weekly dumps stream in.
 
 Dumps may arrive in any order and a dump may be split over several batches.
-Per serial number the state store keeps the newest week seen, the smallest
-site and the latest sighting in that week; a late, older dump never replaces
-it. Each batch upserts the serials whose state changed into a current-state
-table partitioned by a hash bucket of the serial: the touched buckets are
-merged into a staging folder named by the batch id, then swapped into the
-table with dynamic partition overwrite, so a replayed batch leaves the same
-table.
+Per serial number the newest week seen counts, with the smallest site and the
+latest sighting in that week; a late, older dump never replaces it. The state
+is the current-state table itself, partitioned by a hash bucket of the serial.
+Each batch is merged with the buckets it touches in a staging folder named by
+the batch id, then swapped into the table with dynamic partition overwrite.
+Merging the same sightings again changes nothing, so a replayed batch leaves
+the same table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.functions.text import site_key, strip_space
 from ledgerlens.plans.storage import exists, read_stored, write_partitions
@@ -28,7 +27,6 @@ CURRENT = T.StructType([
     T.StructField("dump_file", T.StringType()), T.StructField("site", T.StringType()),
     T.StructField("last_seen_at", T.TimestampType()),
 ])
-_STATE = T.StructType(CURRENT.fields[1:])
 # The stored current-state table: CURRENT plus its bucket partition column.
 STORED = T.StructType([*CURRENT.fields, T.StructField("bucket", T.IntegerType())])
 
@@ -42,41 +40,16 @@ def sightings(units: DataFrame) -> DataFrame:
                     "dump_file", site_key("site").alias("site"), "last_seen_at"))
 
 
-def _merge_fn():
-    # Defined inside a function so it is shipped to executors by value.
-    def merge(key, pdfs, state):
-        import pandas as pd
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if len(pdf) == 0:
-            return
-        cur = state.get if state.exists else None
-        top = int(pdf["week_key"].max())
-        rows = pdf[pdf["week_key"] == top]
-        site = rows["site"].dropna().min() if rows["site"].notna().any() else None
-        seen = rows["last_seen_at"].dropna().max() if rows["last_seen_at"].notna().any() else None
-        dump = rows["dump_file"].iloc[0]
-        if cur is not None:
-            c_week, c_dump, c_site, c_seen = cur
-            if c_week > top:
-                return
-            if c_week == top:
-                sites = [x for x in (site, c_site) if x is not None]
-                site = min(sites) if sites else None
-                times = [x for x in (seen, c_seen) if x is not None and not pd.isna(x)]
-                seen = max(times) if times else None
-                if (site, seen) == (c_site, c_seen):
-                    return
-        state.update((top, dump, site, None if seen is None or pd.isna(seen) else pd.Timestamp(seen).to_pydatetime()))
-        yield pd.DataFrame({"serial_no": [key[0]], "week_key": [top], "dump_file": [dump], "site": [site],
-                            "last_seen_at": [seen]})
-
-    return merge
-
-
 def latest_per_serial(rows: DataFrame) -> DataFrame:
-    """Stateful newest-week merge per serial; emits a serial whenever its current row changes."""
-    return rows.groupBy("serial_no").applyInPandasWithState(
-        _merge_fn(), CURRENT, _STATE, "update", GroupStateTimeout.NoTimeout)
+    """The newest week of each serial, with the smallest site (nulls last) and the latest sighting in that week.
+
+    ``rows`` may hold earlier results of this function beside new sightings.
+    """
+    back = -F.col("week_key")
+    found = rows.groupBy("serial_no").agg(
+        F.min(F.struct(back, "dump_file")).alias("dump"), F.min(F.struct(back, F.col("site").isNull(), "site")).alias("at"),
+        F.max(F.struct("week_key", "last_seen_at")).alias("seen"))
+    return found.select("serial_no", "seen.week_key", "dump.dump_file", "at.site", "seen.last_seen_at")
 
 
 def _bucket(c: str = "serial_no"):
@@ -88,15 +61,14 @@ def _upsert(store_dir: str):
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upd = batch.withColumn("bucket", _bucket())
-        touched = [r.bucket for r in upd.select("bucket").distinct().collect()]  # at most BUCKETS values
+        if not exists(spark, current):
+            write_partitions(latest_per_serial(batch).withColumn("bucket", _bucket()), current, ["bucket"])
+            return
+        touched = [r.bucket for r in batch.select(_bucket().alias("bucket")).distinct().collect()]  # at most BUCKETS values
         if not touched:
             return
-        merged = upd
-        if exists(spark, current):
-            old = read_stored(spark, current, STORED).where(
-                F.col("bucket").isin(touched))
-            merged = old.join(upd.select("serial_no"), "serial_no", "left_anti").unionByName(upd)
+        old = read_stored(spark, current, STORED).where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = latest_per_serial(old.unionByName(batch)).withColumn("bucket", _bucket())
         staging = f"{store_dir}/staging"
         write_partitions(merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), staging, ["batch_id"])
         staged = read_stored(spark, staging).where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -111,8 +83,8 @@ def run(spark: SparkSession, source: str, store_dir: str,
     reader = spark.readStream.schema(SCHEMAS["radio_units"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (latest_per_serial(sightings(reader.parquet(source))).writeStream
-         .outputMode("update").foreachBatch(_upsert(store_dir))
+    q = (sightings(reader.parquet(source)).writeStream
+         .foreachBatch(_upsert(store_dir))
          .option("checkpointLocation", f"{store_dir}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
