@@ -1,17 +1,21 @@
 """Transfer graphs: locations linked by reported equipment transfers.
 
 Both algorithms iterate joins over an edge table until nothing changes, and
-checkpoint each round's result (``DataFrame.checkpoint`` writes it to the
-cluster's checkpoint folder), so lineage stays short and a lost executor only
-costs the current round.
+store each round's result below the cluster's checkpoint folder, so lineage
+stays short and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import site_key
+from ledgerlens.operators.ordering import global_ordinal
+from ledgerlens.plans.storage import shared_dir, write_stage
 
 # Text that marks a destination or origin as not chosen: null, empty, the text
 # 'NULL', and the form placeholder 'Не выбрано' (compared upper-cased).
@@ -57,27 +61,37 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 def reachability(edges: DataFrame) -> DataFrame:
     """Per origin: distinct other locations reachable over directed edges, and the deepest shortest path.
 
-    Breadth-first search from all origins at once: each round extends the
-    newest frontier by one edge and keeps only pairs not reached before.
+    Breadth-first search from all origins at once. Locations are numbered, and
+    what an origin reaches is held as bitmaps of 32,768 locations each, not as a
+    row per pair. In each round a location passes the bitmaps that grew in the
+    round before to the origins of its incoming edges.
     """
-    e = edges.select(F.col("src").alias("mid"), F.col("dst").alias("nxt")).checkpoint()
-    reached = edges.select("src", "dst", F.lit(1).alias("depth")).checkpoint()
-    frontier = reached
-    depth = 1
+    ends = edges.select(F.col("src").alias("location")).unionByName(edges.select(F.col("dst").alias("location"))).distinct()
+    folder = os.path.join(shared_dir(edges.sparkSession), "ledgerlens", f"reachability-{uuid.uuid4().hex}")
+    numbered = write_stage(global_ordinal(ends, ["location"], "id"), f"{folder}/locations")
+    src = numbered.select(F.col("location").alias("src"), F.col("id").alias("origin"))
+    dst = numbered.select(F.col("location").alias("dst"), F.col("id").alias("next"))
+    links = write_stage(edges.join(src, "src").join(dst, "dst").select("origin", "next"), f"{folder}/links")
+    # Every location has reached itself before the first round, so it never counts as found.
+    number = F.col("id") + 1
+    reached = numbered.groupBy("id", F.bitmap_bucket_number(number).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).select(
+        "id", "bucket", "bits", F.lit(1).cast("bigint").alias("size"), F.lit(0).alias("depth"), F.lit(True).alias("grown"))
+    depth = 0
     while True:
         depth += 1
-        step = (frontier.select("src", F.col("dst").alias("mid")).join(e, "mid")
-                .select("src", F.col("nxt").alias("dst")).distinct())
-        seen = reached.select(F.col("src").alias("s0"), F.col("dst").alias("d0"))
-        fresh = (step.join(seen, (step.src == seen.s0) & (step.dst == seen.d0), "left_anti")
-                 .withColumn("depth", F.lit(depth)).checkpoint())
-        if not fresh.limit(1).collect():
+        passed = reached.where("grown").join(links, F.col("id") == F.col("next")).select(
+            F.col("origin").alias("id"), "bucket", "bits", F.lit(0).cast("bigint").alias("size"), F.lit(0).alias("depth"))
+        merged = reached.drop("grown").unionByName(passed).groupBy("id", "bucket").agg(
+            F.bitmap_or_agg("bits").alias("bits"), F.max("size").alias("before"), F.max("depth").alias("depth"))
+        sized = merged.withColumn("size", F.bitmap_count("bits"))
+        grown = F.col("size") > F.col("before")
+        reached = write_stage(sized.select("id", "bucket", "bits", "size", F.when(grown, depth).otherwise(
+            F.col("depth")).alias("depth"), grown.alias("grown")), f"{folder}/round={depth}")
+        if not reached.where("grown").limit(1).collect():
             break
-        reached = reached.unionByName(fresh).checkpoint()
-        frontier = fresh
-    origins = edges.select(F.col("src").alias("location")).distinct()
-    others = reached.where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("location")).agg(
-        F.count(F.lit(1)).alias("reachable"), F.max("depth").alias("depth"))
-    j = origins.join(others, "location", "left")
-    return j.select("location", F.coalesce("reachable", F.lit(0)).cast("bigint").alias("reachable"),
-                    F.col("depth").cast("bigint").alias("depth"))
+    found = reached.groupBy("id").agg((F.sum("size") - 1).alias("reachable"), F.max("depth").alias("depth"))
+    origins = links.select(F.col("origin").alias("id")).distinct()
+    return found.join(origins, "id", "left_semi").join(numbered, "id").select(
+        "location", F.col("reachable").cast("bigint").alias("reachable"),
+        F.when(F.col("depth") > 0, F.col("depth")).cast("bigint").alias("depth"))

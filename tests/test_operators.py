@@ -2,6 +2,7 @@
 
 import collections
 import datetime
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,20 @@ def test_reachability_matches_breadth_first_search(spark):
     assert got == _reach_brute(EDGES)
 
 
+def test_reachability_stores_no_row_per_pair(spark):
+    # A ring with a hub: each of 400 locations reaches all others.
+    names = [f"L{i:03}" for i in range(400)]
+    edges = [(a, b) for a, b in zip(names, names[1:] + names[:1])] + [(a, "L000") for a in names[1:]] + [
+        ("L000", a) for a in names[1:]]
+    folder = pathlib.Path(spark.conf.get("spark.checkpoint.dir")) / "ledgerlens"
+    before = set(folder.glob("reachability-*"))
+    got = {r.location: (r.reachable, r.depth) for r in G.reachability(
+        spark.createDataFrame(edges, "src string, dst string").distinct()).collect()}
+    assert got == _reach_brute(set(edges))
+    stored, = set(folder.glob("reachability-*")) - before
+    assert spark.read.parquet(f"{stored}/round=2").count() == 400
+
+
 def test_connected_groups_match_union_find(spark):
     edges = spark.createDataFrame(EDGES, "src string, dst string")
     got = {r.location: (r.group_id, r.group_size) for r in G.connected_groups(edges).collect()}
