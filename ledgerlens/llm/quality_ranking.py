@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_hashing import FOLDED, runs_of_texts, span_hashes, text_bytes, word_spans
+from ledgerlens.operators.ordering import global_ordinal, running_total
 from ledgerlens.session import ship_package
 
 # A score at the cut; predicted is 1 from here on.
@@ -77,10 +78,9 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 def preference_pairs(labelled: DataFrame, pairs_a_document: int) -> DataFrame:
     """Feature differences: each document meets ``pairs_a_document`` of the other label, in hashed order."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.withColumn("rank", F.row_number().over(order) - 1)
-    counts = ranked.agg(F.sum(1 - F.col("label")).alias("n0"))
-    n0 = counts.first()["n0"]
+    hashed = labelled.withColumn("place", F.xxhash64("doc_id"))
+    ranked = running_total(hashed, ["label"], ["place", "doc_id"], F.lit(1), "rank")
+    n0 = labelled.where("label = 0").count()
     good = ranked.where("label = 1").select("rank", F.col("features").alias("good"))
     poor = ranked.where("label = 0").select(F.col("rank").alias("at"), F.col("features").alias("poor"))
     k = F.explode(F.sequence(F.lit(0), F.lit(pairs_a_document - 1)))
@@ -89,6 +89,15 @@ def preference_pairs(labelled: DataFrame, pairs_a_document: int) -> DataFrame:
         F.zip_with("good", "poor", lambda a, b: a - b).alias("difference"), (F.col("rank") + F.col("k")).alias("turn"))
 
 
+def quantile(rows: DataFrame, value: str, share: float) -> float:
+    """The exact quantile of a column without nulls, between two values in proportion; no task holds all values."""
+    ranked = global_ordinal(rows.select(value), [value], "rank")
+    at = share * (rows.count() - 1)
+    low, high = math.floor(at), math.ceil(at)
+    found = {r["rank"]: r[value] for r in ranked.where(F.col("rank").isin(low, high)).collect()}
+    return found[low] + (found[high] - found[low]) * (at - low)
+
+
 def fit(labelled: DataFrame, pairs_a_document: int = 4) -> tuple[list[float], float]:
     """Weights per feature, and the score that divides good from poor.
 
@@ -106,8 +115,7 @@ def fit(labelled: DataFrame, pairs_a_document: int = 4) -> tuple[list[float], fl
             "features"), F.when(turned, 0.0).otherwise(1.0).alias("label"))
     model = LogisticRegression(fitIntercept=False, regParam=0.002, maxIter=40).fit(pairs)
     weights = [float(w) for w in model.coefficients]
-    cut = labelled.agg(F.percentile(scored(weights), F.lit(float(poor)))).first()[0]
-    return weights, float(cut)
+    return weights, quantile(labelled.select(scored(weights).alias("score")), "score", float(poor))
 
 
 def scored(weights: list[float]):
@@ -116,22 +124,20 @@ def scored(weights: list[float]):
                        lambda a, b: a + b)
 
 
-def classify(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: ``doc_id, held_out, score, predicted``.
 
     ``docs`` needs ``doc_id, text``, ``labels`` needs ``doc_id, quality``;
     other columns are ignored. One document in five, by CRC-32 of its id, is
-    held out and never trains. At most ``training_rows`` labelled documents
-    train, those with the smallest hash of their id; rows with a null label
-    are left out. Every document is scored from its whole text; null and empty
-    texts have features of 0. An empty table gives no rows.
+    held out and never trains. All other labelled documents train; rows with a
+    null label are left out. Every document is scored from its whole text; null
+    and empty texts have features of 0. An empty table gives no rows.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     known = with_features(docs).checkpoint()  # a few numbers per document: the texts are read once
     marks = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
-    labelled = known.where(fold != 0).join(marks.dropDuplicates(["doc_id"]), "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id")).limit(training_rows).checkpoint()
-    weights, cut = fit(sample)
+    labelled = known.where(fold != 0).join(marks.dropDuplicates(["doc_id"]), "doc_id").checkpoint()
+    weights, cut = fit(labelled)
     odds = scored(weights) - F.lit(cut) + F.lit(math.log(CUT / (1 - CUT)))
     out = known.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), (1 / (1 + F.exp(-odds))).alias("score"))
     return out.withColumn("predicted", (F.col("score") >= CUT).cast("int"))

@@ -251,6 +251,15 @@ def test_ranking_on_held_out_labels(spark, sf01):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
 
 
+def test_ranking_learns_from_every_label(spark):
+    # Made-up texts; the poor ones come last in the order of hashed ids, after 20,000 good ones.
+    rows = spark.range(26_000).selectExpr("id doc_id", "crc32(cast(cast(id as string) as binary)) % 5 = 0 held").selectExpr(
+        "*", "not held and row_number() over (partition by held order by xxhash64(doc_id)) > 20000 poor")
+    docs = rows.selectExpr("doc_id", "if(poor, '$$$ ### ||| $$$ ###', 'some plain words without signs') text", "poor")
+    got = quality_ranking.classify(docs, docs.selectExpr("doc_id", "int(not poor) quality")).join(docs, "doc_id")
+    assert {tuple(r) for r in got.select("poor", "predicted").distinct().collect()} == {(True, 0), (False, 1)}
+
+
 def test_ranking_without_labels(spark, docs):
     none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     assert quality_ranking.classify(docs, none).where("predicted = 1").count() == docs.count()
