@@ -1,67 +1,50 @@
 """Record movement requests continuously as they arrive.
 
 Deliveries stream in from a landing folder. A request id is recorded once,
-from its earliest delivery: the set of ids already seen lives in Structured
-Streaming's state store (``applyInPandasWithState`` keyed by request_id), so
-a retry arriving in any later batch, however late, adds nothing, and the work
-per batch grows with the batch, not with the history. Each micro-batch's
-verdicts and lines are written by ``foreachBatch`` into partitions named by
-the batch id, so a batch replayed after a restart replaces its own output and
-never duplicates it; the checkpoint keeps offsets and state across restarts.
+from its earliest delivery in the first batch that holds it: each batch leaves
+out the ids that earlier batches stored, so a retry arriving later, however
+late, adds nothing. Each micro-batch's verdicts and lines are written by
+``foreachBatch`` into partitions named by the batch id, so a batch replayed
+after a restart replaces its own output and never duplicates it; the
+checkpoint keeps the offsets across restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.operators import movements as M
 from ledgerlens.plans.storage import exists, read_stored, write_partitions
 from ledgerlens.sources.tables import SCHEMAS
 
 REQUEST_SCHEMA = SCHEMAS["movement_requests"]
-_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
-def _first_delivery_fn():
-    # Defined inside a function so it is shipped to executors by value.
-    def first_delivery(key, pdfs, state):
-        import pandas as pd
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if len(pdf) == 0:
-            return
-        state.update((True,))
-        yield pdf.sort_values(["received_at", "body"], kind="stable").head(1)
-
-    return first_delivery
-
-
-def new_requests(deliveries: DataFrame) -> DataFrame:
-    """The earliest delivery of every request id not seen in an earlier batch (stateful)."""
-    return deliveries.groupBy("request_id").applyInPandasWithState(
-        _first_delivery_fn(), REQUEST_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+def new_requests(deliveries: DataFrame, recorded_ids: DataFrame) -> DataFrame:
+    """The earliest delivery of every request id that is not among ``recorded_ids``."""
+    known = recorded_ids.select(F.col("request_id").alias("known_id"))
+    return M.first_deliveries(deliveries.join(known, F.col("request_id").eqNullSafe(F.col("known_id")), "left_anti"))
 
 
 def _write_batch(store_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        scan = M.movement_verdicts(batch.withColumn("deliveries", F.lit(1))).persist()
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        earlier = spark.createDataFrame([], "request_id string")
+        if exists(spark, f"{store_dir}/requests"):
+            # A replayed batch finds its own ids too; they are not from an earlier one.
+            earlier = read_stored(spark, f"{store_dir}/requests").where(F.col("batch_id") < batch_id).select("request_id")
+        scan = M.movement_verdicts(new_requests(batch, earlier)).persist()
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        write_partitions(scan.select("request_id", "received_at", "sent_at", "item_count",
-                                     "rejected_reason", tag), f"{store_dir}/requests", ["batch_id"])
-        write_partitions(M.install_lines(scan).select(*M.INSTALL_LINE_COLUMNS, tag),
-                         f"{store_dir}/install_lines", ["batch_id"])
-        write_partitions(M.removal_lines(scan).select(*M.REMOVAL_LINE_COLUMNS, tag),
-                         f"{store_dir}/removal_lines", ["batch_id"])
-        write_partitions(scan.where(F.col("rejected_reason").isNotNull())
-                         .select("request_id", "received_at", "body", "rejected_reason", tag),
-                         f"{store_dir}/rejected", ["batch_id"])
+        tables = {
+            "requests": scan.select("request_id", "received_at", "sent_at", "item_count", "rejected_reason", tag),
+            "install_lines": M.install_lines(scan).select(*M.INSTALL_LINE_COLUMNS, tag),
+            "removal_lines": M.removal_lines(scan).select(*M.REMOVAL_LINE_COLUMNS, tag),
+            "rejected": scan.where(F.col("rejected_reason").isNotNull()).select(
+                "request_id", "received_at", "body", "rejected_reason", tag)}
+        for name, rows in tables.items():
+            write_partitions(rows, f"{store_dir}/{name}", ["batch_id"], rebalance=False)
         scan.unpersist()
 
     return write
@@ -73,7 +56,7 @@ def run(spark: SparkSession, source: str, store_dir: str,
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (new_requests(reader.parquet(source)).writeStream
+    q = (reader.parquet(source).writeStream
          .foreachBatch(_write_batch(store_dir))
          .option("checkpointLocation", f"{store_dir}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -3,7 +3,7 @@
 import datetime
 
 from ledgerlens.sources.tables import SCHEMAS
-from ledgerlens.streaming import units
+from ledgerlens.streaming import movements, units
 
 
 def at(day):
@@ -38,3 +38,22 @@ def test_late_and_split_dumps_leave_the_newest_sighting(spark, scratch):
 def test_sightings_are_merged_without_a_python_call_per_serial(spark):
     rows = spark.createDataFrame([], units.CURRENT)
     assert "Pandas" not in plan(units.latest_per_serial(rows)) and "Python" not in plan(units.latest_per_serial(rows))
+
+
+def test_retries_in_later_batches_add_nothing(spark, scratch):
+    # Made-up requests: r1 is sent three times, r2 is damaged on purpose.
+    body = '{"items": [{"id": 1, "type": "montage", "data": {"name": "RRU1"}}]}'
+    sent = lambda i, day, text: dict(request_id=i, sent_at=at(1), received_at=at(day), body=text)
+    for batch in [[sent("r1", 5, body), sent("r1", 2, body)], [sent("r1", 1, "{"), sent("r2", 9, "{")],
+                  [sent("r2", 3, body), sent("r3", 3, body)]]:
+        deliver(spark, "movement_requests", f"{scratch}/in", batch)
+        movements.run(spark, f"{scratch}/in", f"{scratch}/store")
+    assert sorted(tuple(r) for r in movements.recorded(spark, f"{scratch}/store").collect()) == [
+        ("r1", "recorded", None, 1, 1), ("r2", "rejected", "malformed", 0, 0), ("r3", "recorded", None, 1, 1)]
+    assert [tuple(r) for r in movements.daily_counts(spark, f"{scratch}/store").collect()] == [(at(1).date(), 3, 1, 2)]
+
+
+def test_first_deliveries_are_found_without_a_python_call_per_request(spark):
+    none = spark.createDataFrame([], movements.REQUEST_SCHEMA)
+    found = plan(movements.new_requests(none, none.select("request_id")))
+    assert "Pandas" not in found and "Python" not in found
