@@ -108,7 +108,7 @@ def movement_sink(spark: SparkSession, data_dir: str, file: str | None = None,
     """
     t = Tables(spark, data_dir)
     target = file or default_report_file(t.report_files)
-    scan = M.movement_scan(t.movement_requests)
+    scan = M.movement_scan(t.movement_requests).persist()
     ins_old = P.install_sheet_rows(t.report_installs.where(F.col("source_file") == target))
     rem_old = P.removal_sheet_rows(t.report_removals.where(F.col("source_file") == target))
     ins_new = M.install_lines(scan).select(
@@ -125,5 +125,6 @@ def movement_sink(spark: SparkSession, data_dir: str, file: str | None = None,
               .unionByName(_append(ins_old, ins_new, M.INSTALL_FIRST_ROW, target))
               .unionByName(_append(rem_old, rem_new, M.REMOVAL_FIRST_ROW, target)))
     out = store_dir or default_store(spark, "movement_sink", data_dir)
-    return store(result.select(*SINK_COLUMNS), out, ["source_file"]).where(
-        F.col("source_file") == target).select(*SINK_COLUMNS)
+    stored = store(result.select(*SINK_COLUMNS), out, ["source_file"], rebalance=False)
+    scan.unpersist()
+    return stored.where(F.col("source_file") == target).select(*SINK_COLUMNS)
