@@ -2,6 +2,7 @@
 
 import datetime
 
+from ledgerlens.operators import movements as M
 from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming import movements, units
 
@@ -57,3 +58,9 @@ def test_first_deliveries_are_found_without_a_python_call_per_request(spark):
     none = spark.createDataFrame([], movements.REQUEST_SCHEMA)
     found = plan(movements.new_requests(none, none.select("request_id")))
     assert "Pandas" not in found and "Python" not in found
+
+
+def test_filters_do_not_parse_a_request_again(spark):
+    none = spark.createDataFrame([], movements.REQUEST_SCHEMA)
+    judged = M.movement_verdicts(M.first_deliveries(none)).where("rejected_reason is null")
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
