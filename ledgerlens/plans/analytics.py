@@ -61,7 +61,9 @@ def transfer_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_names(inp: RunInputs) -> DataFrame:
     rows = inp.t.asset_ledger.where(F.col("source_file").isin([e.name for e in inp.asset_exports]))
-    return Q.folded_names(rows).select("normalized_name").distinct()
+    # Stored first: two distincts in one plan become one, which would fold the name of every row.
+    spellings = rows.select("asset_name").distinct().checkpoint()
+    return Q.folded_names(spellings).select("normalized_name").distinct()
 
 
 def name_label_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -73,7 +75,8 @@ def name_label_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     A stored model counts once its ``done`` mark is written.
     """
     inp = RunInputs(spark, data_dir)
-    names = ML.labelled_names(_all_names(inp), inp.accepted_catalog_entries)
+    # Training reads the names several times.
+    names = ML.labelled_names(_all_names(inp), inp.accepted_catalog_entries).checkpoint()
     catalog = hashlib.sha256("\n".join(inp.accepted_catalog_entries).encode()).hexdigest()[:16]
     base = model_dir or default_store(spark, "name_label_model", data_dir)
     path = os.path.join(base, f"export={inp.assets_export.date}", f"catalog={catalog}", f"model={ML.MODEL_VERSION}")

@@ -3,7 +3,8 @@
 import contextlib
 import io
 
-from ledgerlens.plans import ingest
+from ledgerlens.plans import analytics, ingest
+from ledgerlens.plans.context import RunInputs
 from ledgerlens.sources.tables import SCHEMAS
 
 LEDGER = "balance_FA_01.02.2025.xlsx"
@@ -25,6 +26,15 @@ def ledger(spark, folder, n):
         dict(source_file=LEDGER, asset_id=f"A{i}", sub_number="0", asset_name=f"Модуль {i % 3}", site=f"NS{i % 300}") for i in range(n)])
 
 
+def test_each_spelling_of_a_name_is_folded_once(spark, scratch, monkeypatch):
+    ledger(spark, scratch, 600)
+    folded = analytics.Q.folded_names
+    given = []
+    monkeypatch.setattr(analytics.Q, "folded_names", lambda names: given.append(names) or folded(names))
+    assert analytics._all_names(RunInputs(spark, scratch)).count() == 3
+    assert given[0].count() == 3 and "parquet" not in plan_of(given[0])
+
+
 def test_rows_of_one_export_are_loaded_by_many_tasks(spark, scratch, monkeypatch):
     ledger(spark, scratch, 500)
     write, written = ingest.write_partitions, []
